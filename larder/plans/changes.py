@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from larder.functions.timestamps import iso_text, micros_to_timestamp
 from larder.operators import cdc
+from larder.operators.enrich import enrich_orders
 from larder.plans import inputs
-from larder.sources.tables import read_changes
+from larder.sources.tables import Dimensions, read_changes
 
 # Default processing time stamped on a batch when none is injected.
 DEFAULT_BATCH_TIME = datetime(2025, 7, 1, tzinfo=timezone.utc)
@@ -106,3 +107,13 @@ def corrupt_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFram
 def topic_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Records, tombstones, unparsable values and routed records per topic."""
     return cdc.topic_record_counts(read_changes(spark, tables_dir))
+
+
+def enrich_order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each upsert record with customer, restaurant, category and menu item names."""
+    events = cdc.upsert_events(inputs.order_events(spark, tables_dir))
+    rows = events.withColumn("created_at", micros_to_timestamp("created_us"))
+    return enrich_orders(rows, Dimensions.read(spark, tables_dir)).select(
+        "partition", "offset", "order_id", "customer_id", "customer", "restaurant_id", "restaurant", "category",
+        "menu_item_id", "menu_item", "quantity", "description", "created_at",
+    )
