@@ -56,13 +56,15 @@ def decoded_records(records: DataFrame) -> DataFrame:
 def envelopes(records: DataFrame) -> DataFrame:
     """Records with the parsed envelope in column ``env`` (narrow, no shuffle).
 
-    The envelope comes out of a one-element generator. Catalyst would
-    otherwise push later filters on event columns below the projection and
-    substitute the JSON parse into them, parsing every message twice; a
-    filter is never pushed below a generator that produces its columns.
+    The parse runs in a projection (code-generated, shared subexpressions),
+    and the finished struct then passes through a one-element generator.
+    Catalyst would otherwise push later filters on event columns below the
+    projection and copy the JSON parse into them, parsing every message
+    twice; a filter is never pushed below the generator that produces its
+    columns.
     """
-    one = F.array(F.struct(M.parse_envelope("value").alias("env")))
-    return records.select(*records.columns, F.inline(one))
+    parsed = records.select(*records.columns, M.parse_envelope("value").alias("_env"))
+    return parsed.select(*records.columns, F.inline(F.array(F.struct(F.col("_env").alias("env")))))
 
 
 def parsed_envelopes(records: DataFrame) -> DataFrame:

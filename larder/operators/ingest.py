@@ -27,12 +27,17 @@ def parsed_requests(requests: DataFrame) -> DataFrame:
     not an integer), description (NULL when not a string), has_quantity and
     errors. The body is parsed once into a VARIANT.
     """
-    body = R.parse_body("body")
-    one = F.struct(
-        body.alias("_v"),
-        R.request_errors("body", "api").alias("errors"),
+    # Parse in a projection, then pass the result through a one-row generator
+    # so later filters cannot copy the parse into themselves.
+    computed = requests.select(
+        *requests.columns,
+        R.parse_body("body").alias("_v0"),
+        R.request_errors("body", "api").alias("_errors0"),
+    )
+    staged = computed.select(
+        *requests.columns,
+        F.inline(F.array(F.struct(F.col("_v0").alias("_v"), F.col("_errors0").alias("errors")))),
     )
-    staged = requests.select("*", F.inline(F.array(one)))
     fields = {name: R.field(F.col("_v"), name) for name in R.REQUEST_FIELDS}
     return staged.select(
         *requests.columns,
