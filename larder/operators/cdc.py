@@ -201,25 +201,60 @@ def order_events(changes: DataFrame, topic: str = config.ORDERS_TOPIC) -> DataFr
     return flat_events(topic_records(changes, topic))
 
 
-def quarantine_reasons(records: DataFrame) -> DataFrame:
-    """``partition, offset, reason`` for each record whose value cannot be read.
+def unreadable_reason(text: F.Column, utf8: F.Column, env: F.Column) -> F.Column:
+    """Why a non-NULL message value cannot be read as a change message, else NULL.
 
     Reasons, first that applies: ``not_utf8``, ``not_json``, ``not_object``,
-    ``no_op`` (its payload, or the object itself, has no op). Tombstones and
-    readable records give no row.
+    ``no_op`` (its payload, or the object itself, has no op). Readable
+    messages with an op take the first branch, so the strict JSON check only
+    runs for the rare remaining rows.
     """
-    text = F.col("value").cast("string")
-    env = M.parse_envelope("value")
-    reason = (
-        F.when(~F.is_valid_utf8(text), F.lit("not_utf8"))
+    return (
+        F.when(text.isNull(), F.lit(None).cast("string"))
+        .when(~utf8, F.lit("not_utf8"))
+        .when(env["readable"] & env["payload"]["op"].isNotNull(), F.lit(None).cast("string"))
         .when(F.try_parse_json(text).isNull(), F.lit("not_json"))
         .when(~text.rlike(r"^[ \t\n\r]*\{"), F.lit("not_object"))
         .when(env["payload"]["op"].isNull(), F.lit("no_op"))
     )
-    flagged = records.filter(F.col("value").isNotNull()).select("partition", "offset", reason.alias("reason"))
+
+
+def quarantine_reasons(records: DataFrame) -> DataFrame:
+    """``partition, offset, reason`` for each record whose value cannot be read.
+
+    Tombstones and readable records give no row.
+    """
+    text = F.col("value").cast("string")
+    flagged = envelopes(records.filter(F.col("value").isNotNull())).select(
+        "partition", "offset", unreadable_reason(text, F.is_valid_utf8(text), F.col("env")).alias("reason")
+    )
     return distinct_records(flagged.filter(F.col("reason").isNotNull()))
 
 
+def staged_records(records: DataFrame) -> DataFrame:
+    """Everything a micro-batch needs from its records, from one parse.
+
+    Columns: partition, offset, json (decoded text), reason (why the value is
+    unreadable, NULL otherwise) and the flat event columns.
+    """
+    text = F.col("value").cast("string")
+    parsed = envelopes(records.select("partition", "offset", "value"))
+    p = F.col("env.payload")
+    image = M.row_image(p)
+    return parsed.select(
+        "partition",
+        "offset",
+        M.decode_value("value").alias("json"),
+        unreadable_reason(text, F.coalesce(F.is_valid_utf8(text), F.lit(True)), F.col("env")).alias("reason"),
+        p["op"].alias("op"),
+        image["id"].alias("order_id"),
+        *[image[c].alias(c) for c in IMAGE_COLUMNS],
+        image["created_at"].alias("created_us"),
+        p["ts_ms"].alias("event_ts_ms"),
+        p["source"]["lsn"].alias("lsn"),
+    )
+
+
 def topic_record_counts(changes: DataFrame, prefix: str = config.TOPIC_PREFIX) -> DataFrame:
     """Per topic: distinct records, tombstones, unparsable values and routed records.
 

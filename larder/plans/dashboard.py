@@ -121,3 +121,15 @@ def dashboard_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     words = as_list(wordcloud.cloud_weights(wordcloud.top_words(wordcloud.word_counts(named))), ["word", "count", "weight"], "top_words")
     # Every side is exactly one row, joined on a constant key.
     return kpis.join(restaurants, "_one").join(categories, "_one").join(words, "_one").drop("_one")
+
+
+def restaurant_daily_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live orders per restaurant name and creation day, for trend charts.
+
+    Columns: restaurant (NULL group kept), created_date (NULL when the order
+    has no creation time), orders. One partial aggregation over live orders.
+    """
+    named = inputs.live_named(spark, tables_dir)
+    return named.groupBy("restaurant", F.to_date("created_at").alias("created_date")).agg(
+        F.count(F.lit(1)).alias("orders")
+    )

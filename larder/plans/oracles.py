@@ -193,3 +193,8 @@ FROM best WHERE trim('{quoted}') <> '' ORDER BY score DESC, order_id LIMIT {k}
 
 
 SEARCH_TOP10_SQL = search_sql("extra cheese")
+
+RESTAURANT_DAILY_ORDERS_SQL = ORDER_EVENTS_CTE + """
+SELECT restaurant, CAST(created_at AS DATE) AS created_date, count(*)::BIGINT AS orders
+FROM named GROUP BY restaurant, CAST(created_at AS DATE)
+"""
