@@ -105,3 +105,60 @@ def analytics_summary(orders: DataFrame, k: int = config.TOP_K) -> DataFrame:
         listed("restaurant").alias("orders_by_restaurant"),
         listed("category").alias("orders_by_category"),
     )
+
+
+def dashboard_snapshot(orders: DataFrame, k: int = config.TOP_K, words_k: int = config.TOP_WORDS_K, cap: int = config.KPI_CAP) -> DataFrame:
+    """Everything one dashboard refresh shows, as one record.
+
+    One grouping-sets pass gives the total and both count tables; the word
+    counts are a second aggregation over the same live orders. The top-k
+    cuts are bounded, and the record is assembled from at most
+    ``2k + words_k + 3`` rows without any join.
+    """
+    from larder.operators import wordcloud
+
+    counts = orders.groupingSets([["restaurant"], ["category"], []], "restaurant", "category").agg(
+        F.count(F.lit(1)).alias("count"), F.grouping_id().alias("gid")
+    )
+    by_restaurant = counts.filter((F.col("gid") == 1) & F.col("restaurant").isNotNull()).select(F.col("restaurant").alias("name"), "count")
+    by_category = counts.filter((F.col("gid") == 2) & F.col("category").isNotNull()).select(F.col("category").alias("name"), "count")
+    order = [F.desc("count"), F.asc("name")]
+    empty = F.lit(None).cast("double")
+
+    def tagged(df: DataFrame, tag: str, share: str, scale: float, base: float) -> DataFrame:
+        return share_of_max(df, "count", "share", scale=scale, base=base).select(
+            F.lit(tag).alias("list"), "position", "name", "count", F.col("share").alias("share")
+        )
+
+    kpis = counts.groupBy().agg(
+        F.max(F.when(F.col("gid") == 3, F.col("count"))).alias("count"),
+        F.count(F.when((F.col("gid") == 1) & F.col("restaurant").isNotNull(), F.lit(1))).alias("n_restaurants"),
+        F.count(F.when((F.col("gid") == 2) & F.col("category").isNotNull(), F.lit(1))).alias("n_categories"),
+    )
+    kpi_rows = kpis.select(F.lit("total").alias("list"), F.lit(0).alias("position"), F.lit(None).cast("string").alias("name"), F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), empty.alias("share")).unionByName(
+        kpis.select(F.lit("restaurants").alias("list"), F.lit(0).alias("position"), F.lit(None).cast("string").alias("name"), F.least(F.col("n_restaurants"), F.lit(cap)).cast("bigint").alias("count"), empty.alias("share"))
+    ).unionByName(
+        kpis.select(F.lit("categories").alias("list"), F.lit(0).alias("position"), F.lit(None).cast("string").alias("name"), F.least(F.col("n_categories"), F.lit(cap)).cast("bigint").alias("count"), empty.alias("share"))
+    )
+    words = wordcloud.top_words(wordcloud.word_counts(orders), words_k).withColumnRenamed("word", "name")
+    parts = (
+        kpi_rows.unionByName(tagged(top_k(by_restaurant, order, k), "restaurant", "pct_of_max", 100.0, 0.0))
+        .unionByName(tagged(top_k(by_category, order, k), "category", "pct_of_max", 100.0, 0.0))
+        .unionByName(tagged(words, "word", "weight", 30.0, 14.0))
+    )
+
+    def listed(tag: str, name: str, share: str):
+        entries = F.sort_array(F.collect_list(F.when(F.col("list") == tag, F.struct("position", "name", "count", "share"))))
+        return F.transform(entries, lambda e: F.struct(e["name"].alias(name), e["count"].alias("count"), e["share"].alias(share)))
+
+    def scalar(tag: str):
+        return F.coalesce(F.max(F.when(F.col("list") == tag, F.col("count"))), F.lit(0)).cast("bigint")
+
+    return parts.agg(
+        scalar("total").alias("total_orders"),
+        scalar("restaurants").alias("restaurants"),
+        scalar("categories").alias("categories"),
+        listed("restaurant", "name", "pct_of_max").alias("top_restaurants"),
+        listed("category", "name", "pct_of_max").alias("top_categories"),
+        listed("word", "word", "weight").alias("top_words"),
+    )

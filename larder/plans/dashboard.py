@@ -107,20 +107,7 @@ def dashboard_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     top_restaurants and top_categories (name, count, pct_of_max), and
     top_words (word, count, weight).
     """
-    named = inputs.live_named(spark, tables_dir)
-    kpis = analytics.dashboard_kpis(named).withColumn("_one", F.lit(1))
-
-    def as_list(df: DataFrame, fields: list[str], name: str) -> DataFrame:
-        entries = F.sort_array(F.collect_list(F.struct("position", *fields)))
-        return df.agg(
-            F.transform(entries, lambda e: F.struct(*[e[f].alias(f) for f in fields])).alias(name)
-        ).withColumn("_one", F.lit(1))
-
-    restaurants = as_list(analytics.bar_shares(analytics.top_names(named, "restaurant")), ["name", "count", "pct_of_max"], "top_restaurants")
-    categories = as_list(analytics.bar_shares(analytics.top_names(named, "category")), ["name", "count", "pct_of_max"], "top_categories")
-    words = as_list(wordcloud.cloud_weights(wordcloud.top_words(wordcloud.word_counts(named))), ["word", "count", "weight"], "top_words")
-    # Every side is exactly one row, joined on a constant key.
-    return kpis.join(restaurants, "_one").join(categories, "_one").join(words, "_one").drop("_one")
+    return analytics.dashboard_snapshot(inputs.live_named(spark, tables_dir))
 
 
 def restaurant_daily_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
