@@ -9,6 +9,7 @@ from larder.functions.timestamps import micros_to_timestamp
 from larder.operators import batches
 from larder.operators.enrich import enrich_orders
 from larder.plans import inputs
+from larder.sources.storage import run_folder
 from larder.sources.tables import Dimensions
 
 SILVER_COLUMNS = (
@@ -26,9 +27,16 @@ def _silver(spark: SparkSession, tables_dir: str, events: DataFrame) -> DataFram
     return enrich_orders(rows, Dimensions.read(spark, tables_dir)).select(*SILVER_COLUMNS)
 
 
-def silver_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One enriched row per day and order with an upsert event."""
-    return _silver(spark, tables_dir, _events(spark, tables_dir))
+def silver_history(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """One enriched row per day and order with an upsert event.
+
+    Each day is written as its own ``batch_date=...`` directory; a rerun of
+    a day replaces that directory only (dynamic partition overwrite).
+    """
+    path = path or f"{run_folder(spark, 'silver-backfill')}/silver"
+    silver = _silver(spark, tables_dir, _events(spark, tables_dir))
+    silver.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(path)
+    return spark.read.parquet(path).select(*SILVER_COLUMNS)
 
 
 def gold_last_batch_by_restaurant(spark: SparkSession, tables_dir: str) -> DataFrame:

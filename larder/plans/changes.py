@@ -11,6 +11,8 @@ from larder.functions.timestamps import iso_text, micros_to_timestamp
 from larder.operators import cdc
 from larder.operators.enrich import enrich_orders
 from larder.plans import inputs
+from larder.sources import sinks
+from larder.sources.storage import run_folder
 from larder.sources.tables import Dimensions, read_changes
 
 # Default processing time stamped on a batch when none is injected.
@@ -99,9 +101,15 @@ def timestamp_iso_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inputs.live(spark, tables_dir).select("order_id", iso_text("created_at").alias("created_at_iso"))
 
 
-def corrupt_message_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Orders-topic records whose value cannot be read, with the reason."""
-    return cdc.quarantine_reasons(inputs.order_records(spark, tables_dir))
+def corrupt_message_quarantine(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Orders-topic records whose value cannot be read, with the reason.
+
+    The flagged records are written to the quarantine table at ``path`` and
+    read back; bronze keeps them as they came.
+    """
+    path = path or f"{run_folder(spark, 'quarantine')}/orders"
+    sinks.overwrite_table(cdc.quarantine_reasons(inputs.order_records(spark, tables_dir)), path)
+    return spark.read.parquet(path)
 
 
 def topic_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -8,16 +8,25 @@ from pyspark.sql import functions as F
 from larder import config
 from larder.operators import analytics, wordcloud
 from larder.plans import inputs
+from larder.sources import sinks
+from larder.sources.storage import run_folder
 
 
-def gold_by_restaurant(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Live orders per restaurant name, NULL group kept."""
-    return analytics.gold_counts(inputs.live_named(spark, tables_dir), "restaurant")
+def _gold(spark: SparkSession, tables_dir: str, by: str, path: str | None) -> DataFrame:
+    path = path or f"{run_folder(spark, 'gold')}/by_{by}"
+    sinks.overwrite_table(analytics.gold_counts(inputs.live_named(spark, tables_dir), by), path)
+    return spark.read.parquet(path)
 
 
-def gold_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Live orders per category, NULL group kept."""
-    return analytics.gold_counts(inputs.live_named(spark, tables_dir), "category")
+def gold_by_restaurant(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Live orders per restaurant name, NULL group kept; the gold table is
+    overwritten as a whole at ``path`` and read back."""
+    return _gold(spark, tables_dir, "restaurant", path)
+
+
+def gold_by_category(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Live orders per category, NULL group kept; overwritten as a whole at ``path``."""
+    return _gold(spark, tables_dir, "category", path)
 
 
 def live_order_total(spark: SparkSession, tables_dir: str) -> DataFrame:

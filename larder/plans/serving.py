@@ -19,14 +19,20 @@ def _orders_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, ORDERS).withColumnRenamed("id", "order_id").select(*STATE_COLUMNS)
 
 
-def serving_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The orders export with every order's latest upsert event applied."""
+def serving_upsert(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """The orders export with every order's latest upsert event applied.
+
+    The new state is written to a new path and becomes visible (is read back)
+    only once the write has committed.
+    """
     events = cdc.upsert_events(cdc.order_events(read_changes(spark, tables_dir)))
     latest = cdc.latest_events(events.select("order_id", *cdc.STATE_ORDER, *cdc.IMAGE_COLUMNS, "created_us"))
     rows = latest.select(
         "order_id", *cdc.IMAGE_COLUMNS, micros_to_timestamp("created_us").alias("created_at")
     )
-    return serving.upsert(_orders_state(spark, tables_dir), rows)
+    path = path or f"{run_folder(spark, 'serving-upsert')}/state"
+    serving.upsert(_orders_state(spark, tables_dir), rows).write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
 
 
 def serving_delete(spark: SparkSession, tables_dir: str) -> DataFrame:
