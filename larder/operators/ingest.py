@@ -62,24 +62,22 @@ def apply_defaults(parsed: DataFrame) -> DataFrame:
     )
 
 
-def id_high_water_mark(orders: DataFrame, id_col: str = "id") -> DataFrame:
-    """One row ``start``: the largest existing id (0 for an empty table)."""
-    return orders.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint").alias("start"))
+def id_high_water_mark(orders: DataFrame, id_col: str = "id") -> int:
+    """The largest existing id (0 for an empty table), computed by Spark.
+
+    Ids continue from this mark, like a database sequence; carry it forward
+    between loads rather than recomputing it after deletes.
+    """
+    return orders.agg(F.coalesce(F.max(id_col), F.lit(0)).cast("bigint")).first()[0]
 
 
-def assign_ids(rows: DataFrame, start: DataFrame, order_by: list, id_col: str = "order_id") -> DataFrame:
+def assign_ids(rows: DataFrame, start: int, order_by: list, id_col: str = "order_id") -> DataFrame:
     """Give rows ids ``start + 1, start + 2, ...`` in the order ``order_by``.
 
-    Ranks come from a range-partitioned sort, not a single-partition window;
-    ``start`` is a one-row frame joined on a constant key.
+    Ranks come from a range-partitioned sort, not a single-partition window.
     """
     ranked = with_position(rows, order_by, "_rank")
-    return (
-        ranked.withColumn("_one", F.lit(1))
-        .join(F.broadcast(start.withColumn("_one", F.lit(1))), "_one")
-        .withColumn(id_col, F.col("start") + F.col("_rank"))
-        .drop("_one", "_rank", "start")
-    )
+    return ranked.withColumn(id_col, F.lit(start).cast("bigint") + F.col("_rank")).drop("_rank")
 
 
 def utc_wall_clock(ts: str) -> "F.Column":

@@ -35,7 +35,7 @@ def with_position(df: DataFrame, order: list[Column], position: str = "position"
     (end it with a unique key).
     """
     if partitions is None:
-        partitions = df.sparkSession.sparkContext.defaultParallelism
+        partitions = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     sorted_rows = (
         df.repartitionByRange(partitions, *order)
         .sortWithinPartitions(*order)

@@ -1,5 +1,7 @@
 """Change-message decoding, parsing and flattening on made-up and landed rows."""
 
+import json
+
 from pyspark.sql import functions as F
 
 from larder.functions.messages import BROKER_RECORD_SCHEMA
@@ -101,3 +103,43 @@ def test_live_state_matches_python_on_landed_topic(spark, data_root):
             assert (row.customer_id, row.restaurant_id, row.menu_item_id, row.quantity, row.description, row.lsn) == (
                 e[2], e[3], e[4], e[5], e[6], e[9],
             )
+
+
+def _py_reason(value):
+    if value is None:
+        return None
+    try:
+        text = bytes(value).decode("utf-8")
+    except UnicodeDecodeError:
+        return "not_utf8"
+    try:
+        obj = json.loads(text)
+    except ValueError:
+        return "not_json"
+    if not isinstance(obj, dict):
+        return "not_object"
+    p = obj["payload"] if isinstance(obj.get("payload"), dict) else obj
+    return None if isinstance(p.get("op"), str) else "no_op"
+
+
+def test_quarantine_and_topic_counts_match_python(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        d = f"{data_root}/{folder}"
+        raw = {}
+        for r in changes.read_changes(spark, d).collect():
+            raw[(r.topic, r.partition, r.offset)] = r.value
+        want = {(p, o): _py_reason(v) for (t, p, o), v in raw.items() if t == "kitchen.public.orders" and _py_reason(v)}
+        got = {(r.partition, r.offset): r.reason for r in changes.corrupt_message_quarantine(spark, d).collect()}
+        assert got == want, folder
+        counts = {}
+        for (t, p, o), v in raw.items():
+            c = counts.setdefault(t, [0, 0, 0, 0])
+            c[0] += 1
+            c[1] += v is None
+            payload = brute.payload_of(v)
+            c[2] += v is not None and payload is None
+            src = payload.get("source") if payload else None
+            if isinstance(src, dict) and isinstance(src.get("schema"), str) and isinstance(src.get("table"), str):
+                c[3] += f"kitchen.{src['schema']}.{src['table']}" == t
+        got_counts = {r.topic: [r.records, r.tombstones, r.unparsable, r.routed] for r in changes.topic_record_counts(spark, d).collect()}
+        assert got_counts == counts, folder

@@ -108,3 +108,12 @@ def test_bulk_insert_matches_validation_and_parents(spark, sf001):
         else:
             assert all(e.endswith(":no_parent") for e in r.errors)
             assert (r.status == "inserted") == (not r.errors)
+
+
+def test_rules_match_python_on_logged_requests(spark, data_root):
+    for folder in ("sf0.01", "odd"):
+        d = f"{data_root}/{folder}"
+        bodies = {r.request_id: r.body for r in ingest_jobs.read_table(spark, d, "order_requests").collect()}
+        for rules, job in (("api", ingest_jobs.validate_requests_api), ("form", ingest_jobs.validate_requests_form)):
+            got = {r.request_id: r.errors for r in job(spark, d).collect()}
+            assert got == {rid: py_errors(b, rules) for rid, b in bodies.items()}, (folder, rules)
