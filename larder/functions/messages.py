@@ -151,8 +151,3 @@ def row_image(payload: Column) -> Column:
     NULL in an update keeps it NULL.
     """
     return F.when(payload["after"].isNotNull(), payload["after"]).otherwise(payload["before"])
-
-
-def has_op_string(payload: Column) -> Column:
-    """True when the payload carries a non-null ``op``."""
-    return payload["op"].isNotNull()
