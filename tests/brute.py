@@ -1,4 +1,4 @@
-"""Plain-Python statements of the job rules, used as brute-force references."""
+"""Plain-Python statements of the job rules, used as brute-force oracles."""
 
 import json
 import re
