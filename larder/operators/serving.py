@@ -73,11 +73,19 @@ def snapshot_rows(orders: DataFrame, lsn: int = 0) -> DataFrame:
     )
 
 
+def latest_rows(rows: DataFrame) -> DataFrame:
+    """The latest row per key by (lsn, offset, partition), delete markers kept.
+
+    This is what a compacted snapshot stores: a marker must outlive the fold,
+    or an older update replayed later would bring the deleted order back.
+    """
+    value_columns = [c for c in rows.columns if c not in ("order_id", "lsn", "offset", "partition")]
+    return latest_by_key(rows, "order_id", ("lsn", "offset", "partition"), value_columns)
+
+
 def fold(rows: DataFrame) -> DataFrame:
     """Current state from snapshot and change rows: latest per key, markers removed."""
-    value_columns = [c for c in rows.columns if c not in ("order_id", "lsn", "offset", "partition")]
-    latest = latest_by_key(rows, "order_id", ("lsn", "offset", "partition"), value_columns)
-    return latest.filter(~F.col("deleted")).drop("deleted")
+    return latest_rows(rows).filter(~F.col("deleted")).drop("deleted")
 
 
 def documents_json(docs: DataFrame) -> DataFrame:

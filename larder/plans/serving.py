@@ -57,7 +57,8 @@ def change_directory_rows(changes: DataFrame) -> DataFrame:
 
 
 def compact(spark: SparkSession, snapshot_path: str, changes_root: str, out_path: str) -> DataFrame:
-    """Fold a snapshot and all change directories into a new snapshot at ``out_path``.
+    """Fold a snapshot and all change directories into a new snapshot at ``out_path``;
+    return the live rows of the new snapshot.
 
     ``out_path`` must be new: the plan reads the old snapshot and the change
     directories, and never writes over them.
@@ -66,10 +67,11 @@ def compact(spark: SparkSession, snapshot_path: str, changes_root: str, out_path
         raise ValueError("the new snapshot must go to a new path")
     snapshot = spark.read.parquet(snapshot_path)
     changes = sinks.read_batches(spark, changes_root).drop("batch_id")
-    folded = serving.fold(snapshot.unionByName(changes.select(*snapshot.columns)))
-    # The new snapshot keeps the marker-free rows with their log positions.
-    folded.withColumn("deleted", F.lit(False)).write.mode("errorifexists").parquet(out_path)
-    return spark.read.parquet(out_path)
+    # The new snapshot keeps delete markers with their log positions, so an
+    # older update replayed after compaction cannot revive a deleted order.
+    latest = serving.latest_rows(snapshot.unionByName(changes.select(*snapshot.columns)))
+    latest.select(*snapshot.columns).write.mode("errorifexists").parquet(out_path)
+    return spark.read.parquet(out_path).filter(~F.col("deleted")).drop("deleted")
 
 
 def serving_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,3 +71,10 @@ def test_any_batch_split_gives_the_same_state(spark, events, cuts):
         union = union.unionByName(p)
     folded = {r.order_id: (r.quantity, r.lsn) for r in serving.fold(union).collect()}
     assert folded == whole
+
+
+def test_marker_survives_compaction_against_late_replay(spark):
+    first = change_directory_rows(records_frame(spark, [(0, 0, message("c", 1, lsn=1)), (0, 1, message("d", 1, lsn=5))]))
+    snapshot = serving.latest_rows(first)
+    late = change_directory_rows(records_frame(spark, [(1, 0, message("u", 1, lsn=3, quantity=9))]))
+    assert serving.fold(snapshot.unionByName(late)).count() == 0
