@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from larder.functions.timestamps import iso_text, micros_to_timestamp
 from larder.operators import cdc
+from larder.operators.batches import utc_date
 from larder.operators.enrich import enrich_orders
 from larder.plans import inputs
 from larder.sources import sinks
@@ -125,3 +126,23 @@ def enrich_order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
         "partition", "offset", "order_id", "customer_id", "customer", "restaurant_id", "restaurant", "category",
         "menu_item_id", "menu_item", "quantity", "description", "created_at",
     )
+
+
+def capture_lag_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Delay from an order's creation to its insert message, per UTC day.
+
+    For each day of broker time: insert events (op 'c' or 'create'), and the
+    median, 95th percentile and maximum of ``ts_ms - created_at`` in seconds.
+    Percentiles are approximate (a bounded sketch per group), the maximum and
+    counts exact. Back-filled orders show up as long lags.
+    """
+    records = inputs.order_records(spark, tables_dir).withColumn("batch_date", utc_date("timestamp"))
+    events = cdc.distinct_records(cdc.flat_events(records, keep=("partition", "offset", "batch_date")))
+    inserts = cdc.valid_events(events).filter(F.col("op").isin("c", "create") & F.col("created_us").isNotNull())
+    lag = (F.col("event_ts_ms") * 1000 - F.col("created_us")) / F.lit(1_000_000.0)
+    return inserts.groupBy(F.col("batch_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("inserts"),
+        F.percentile_approx(lag, 0.5, 10000).alias("p50_seconds"),
+        F.percentile_approx(lag, 0.95, 10000).alias("p95_seconds"),
+        F.max(lag).alias("max_seconds"),
+    )

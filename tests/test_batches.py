@@ -78,3 +78,23 @@ def test_compaction_equals_upsert_then_delete_of_final_state(spark, sf001):
         assert compacted[oid].quantity == export[oid].quantity and compacted[oid].lsn == 0
     for oid, e in events.items():
         assert compacted[oid].quantity == e[5] and compacted[oid].lsn == e[9]
+
+
+def test_capture_lag_matches_python(spark, sf001):
+    import math
+
+    records = _records(spark, sf001)
+    lags = defaultdict(list)
+    for (p, o), (day, value) in records.items():
+        e = brute.flat_event(value)
+        if e[1] is not None and e[0] in ("c", "create") and e[7] is not None and e[8] is not None:
+            lags[day].append((e[8] * 1000 - e[7]) / 1_000_000.0)
+    got = {r.day: r for r in changes.capture_lag_by_day(spark, sf001).collect()}
+    assert set(got) == set(lags)
+    for day, values in lags.items():
+        values.sort()
+        row = got[day]
+        assert row.inserts == len(values)
+        assert row.max_seconds == values[-1]
+        assert row.p50_seconds == values[math.ceil(0.5 * len(values)) - 1]
+        assert row.p95_seconds == values[math.ceil(0.95 * len(values)) - 1]
