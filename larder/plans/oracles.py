@@ -198,3 +198,32 @@ RESTAURANT_DAILY_ORDERS_SQL = ORDER_EVENTS_CTE + """
 SELECT restaurant, CAST(created_at AS DATE) AS created_date, count(*)::BIGINT AS orders
 FROM named GROUP BY restaurant, CAST(created_at AS DATE)
 """
+
+LIST_ORDERS_RECENT_SQL = """
+SELECT row_number() OVER (ORDER BY o.created_at DESC NULLS FIRST, o.id)::BIGINT AS position,
+       o.id, c.name AS customer, r.name AS restaurant, m.name AS menu_item, o.quantity, o.description, o.created_at
+FROM food_orders o
+JOIN diners c ON c.id = o.customer_id
+JOIN eateries r ON r.id = o.restaurant_id
+JOIN dishes m ON m.id = o.menu_item_id
+"""
+
+DIMENSION_EXTRACT_READ_SQL = """
+SELECT 'customer' AS kind, id, name, NULL::VARCHAR AS category FROM diners
+UNION ALL SELECT 'restaurant', id, name, category FROM eateries
+UNION ALL SELECT 'menu_item', id, name, NULL::VARCHAR FROM dishes
+"""
+
+SEARCH_RESTAURANT_EXACT_SQL = ORDER_EVENTS_CTE + """
+SELECT order_id, restaurant FROM named WHERE restaurant = 'Lumbung Rasa'
+"""
+
+TIMESTAMP_ISO_TEXT_SQL = ORDER_EVENTS_CTE + """
+SELECT order_id, strftime(created_at, '%Y-%m-%dT%H:%M:%S') AS created_at_iso FROM live
+"""
+
+SERVING_DELETE_SQL = ORDER_EVENTS_CTE + """
+SELECT id AS order_id, customer_id, restaurant_id, menu_item_id, quantity, description, created_at
+FROM food_orders
+WHERE id NOT IN (SELECT order_id FROM events WHERE order_id IS NOT NULL AND op = 'd')
+"""

@@ -21,6 +21,17 @@ def test_with_position_matches_python(spark):
     assert sorted(got) == want
 
 
+def test_with_position_is_stable_on_many_rows(spark):
+    rng = random.Random(11)
+    rows = [(i, rng.randint(0, 50)) for i in range(20000)]
+    df = spark.createDataFrame(rows, "id long, n int").repartition(9)
+    order = [F.desc("n"), F.asc("id")]
+    want = {r[0]: i + 1 for i, r in enumerate(sorted(rows, key=lambda r: (-r[1], r[0])))}
+    for _ in range(2):
+        got = {r.id: r.position for r in with_position(df, order, partitions=8).collect()}
+        assert got == want
+
+
 def test_top_k_positions(spark):
     df = spark.createDataFrame([("a", 3), ("b", 5), ("c", 5), ("d", 1)], "name string, count long")
     got = [tuple(r) for r in top_k(df, [F.desc("count"), F.asc("name")], 3).collect()]
