@@ -111,16 +111,27 @@ def analytics_summary(orders: DataFrame, k: int = config.TOP_K) -> DataFrame:
 def dashboard_snapshot(orders: DataFrame, k: int = config.TOP_K, words_k: int = config.TOP_WORDS_K, cap: int = config.KPI_CAP) -> DataFrame:
     """Everything one dashboard refresh shows, as one record.
 
-    One grouping-sets pass gives the total and both count tables; the word
-    counts are a second aggregation over the same live orders. The top-k
-    cuts are bounded, and the record is assembled from at most
+    One pass over the live orders: every order contributes a
+    ``(kind, key)`` pair for its restaurant, its category, the total and each
+    description word, and a single partial aggregation counts them all. The
+    top-k cuts are bounded, and the record is assembled from at most
     ``2k + words_k + 3`` rows without any join.
     """
-    counts = orders.groupingSets([["restaurant"], ["category"], []], "restaurant", "category").agg(
-        F.count(F.lit(1)).alias("count"), F.grouping_id().alias("gid")
+    def pair(kind: str, key) -> F.Column:
+        return F.struct(F.lit(kind).alias("kind"), key.cast("string").alias("key"))
+
+    words = wordcloud.remove_stop_words(wordcloud.word_cloud_tokens("description"))
+    pairs = F.concat(
+        F.array(pair("restaurant", F.col("restaurant")), pair("category", F.col("category")), pair("total", F.lit(None))),
+        F.transform(words, lambda w: pair("word", w)),
+    )
+    counts = (
+        orders.select(F.explode(pairs).alias("p"))
+        .groupBy(F.col("p.kind").alias("kind"), F.col("p.key").alias("key"))
+        .agg(F.count(F.lit(1)).alias("count"))
     )
-    by_restaurant = counts.filter((F.col("gid") == 1) & F.col("restaurant").isNotNull()).select(F.col("restaurant").alias("name"), "count")
-    by_category = counts.filter((F.col("gid") == 2) & F.col("category").isNotNull()).select(F.col("category").alias("name"), "count")
+    by_restaurant = counts.filter((F.col("kind") == "restaurant") & F.col("key").isNotNull()).select(F.col("key").alias("name"), "count")
+    by_category = counts.filter((F.col("kind") == "category") & F.col("key").isNotNull()).select(F.col("key").alias("name"), "count")
     order = [F.desc("count"), F.asc("name")]
     empty = F.lit(None).cast("double")
 
@@ -130,20 +141,21 @@ def dashboard_snapshot(orders: DataFrame, k: int = config.TOP_K, words_k: int =
         )
 
     kpis = counts.groupBy().agg(
-        F.max(F.when(F.col("gid") == 3, F.col("count"))).alias("count"),
-        F.count(F.when((F.col("gid") == 1) & F.col("restaurant").isNotNull(), F.lit(1))).alias("n_restaurants"),
-        F.count(F.when((F.col("gid") == 2) & F.col("category").isNotNull(), F.lit(1))).alias("n_categories"),
+        F.max(F.when(F.col("kind") == "total", F.col("count"))).alias("count"),
+        F.count(F.when((F.col("kind") == "restaurant") & F.col("key").isNotNull(), F.lit(1))).alias("n_restaurants"),
+        F.count(F.when((F.col("kind") == "category") & F.col("key").isNotNull(), F.lit(1))).alias("n_categories"),
     )
     kpi_rows = kpis.select(F.lit("total").alias("list"), F.lit(0).alias("position"), F.lit(None).cast("string").alias("name"), F.coalesce("count", F.lit(0)).cast("bigint").alias("count"), empty.alias("share")).unionByName(
         kpis.select(F.lit("restaurants").alias("list"), F.lit(0).alias("position"), F.lit(None).cast("string").alias("name"), F.least(F.col("n_restaurants"), F.lit(cap)).cast("bigint").alias("count"), empty.alias("share"))
     ).unionByName(
         kpis.select(F.lit("categories").alias("list"), F.lit(0).alias("position"), F.lit(None).cast("string").alias("name"), F.least(F.col("n_categories"), F.lit(cap)).cast("bigint").alias("count"), empty.alias("share"))
     )
-    words = wordcloud.top_words(wordcloud.word_counts(orders), words_k).withColumnRenamed("word", "name")
+    word_counts = counts.filter(F.col("kind") == "word").select(F.col("key").alias("word"), "count")
+    top_words = wordcloud.top_words(word_counts, words_k).withColumnRenamed("word", "name")
     parts = (
         kpi_rows.unionByName(tagged(top_k(by_restaurant, order, k), "restaurant", "pct_of_max", 100.0, 0.0))
         .unionByName(tagged(top_k(by_category, order, k), "category", "pct_of_max", 100.0, 0.0))
-        .unionByName(tagged(words, "word", "weight", 30.0, 14.0))
+        .unionByName(tagged(top_words, "word", "weight", 30.0, 14.0))
     )
 
     def listed(tag: str, name: str, share: str):
