@@ -117,3 +117,18 @@ def test_rules_match_python_on_logged_requests(spark, data_root):
         for rules, job in (("api", ingest_jobs.validate_requests_api), ("form", ingest_jobs.validate_requests_form)):
             got = {r.request_id: r.errors for r in job(spark, d).collect()}
             assert got == {rid: py_errors(b, rules) for rid, b in bodies.items()}, (folder, rules)
+
+
+def test_defaults_match_python_on_logged_requests(spark, sf001):
+    bodies = {r.request_id: r.body for r in ingest_jobs.read_table(spark, sf001, "order_requests").collect()}
+    want = {}
+    for rid, body in bodies.items():
+        try:
+            obj = json.loads(body) if body else None
+        except ValueError:
+            obj = None
+        if not isinstance(obj, dict) or not re.match(r"^[ \t\n\r]*\{", body):
+            continue
+        want[rid] = py_integer(obj["quantity"]) if "quantity" in obj else 1
+    got = {r.request_id: r.quantity for r in ingest_jobs.apply_defaults(spark, sf001).collect()}
+    assert got == want
