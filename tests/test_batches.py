@@ -98,3 +98,26 @@ def test_capture_lag_matches_python(spark, sf001):
         assert row.max_seconds == values[-1]
         assert row.p50_seconds == values[math.ceil(0.5 * len(values)) - 1]
         assert row.p95_seconds == values[math.ceil(0.95 * len(values)) - 1]
+
+
+def test_serving_upsert_matches_python(spark, sf001):
+    records = _records(spark, sf001)
+    best = {}
+    for (p, o), (_, v) in records.items():
+        e = brute.flat_event(v)
+        if e[1] is None or e[0] not in brute.UPSERT_OPS:
+            continue
+        rank = (e[9] is not None, e[9] or 0, o, p)
+        if e[1] not in best or rank > best[e[1]][0]:
+            best[e[1]] = (rank, e)
+    export = {r.id: r for r in spark.read.parquet(f"{sf001}/food_orders.parquet").collect()}
+    got = {r.order_id: r for r in serving.serving_upsert(spark, sf001).collect()}
+    assert set(got) == set(export) | set(best)
+    for oid, row in got.items():
+        if oid in best:
+            e = best[oid][1]
+            assert (row.customer_id, row.quantity, row.description) == (e[2], e[5], e[6])
+        else:
+            assert (row.customer_id, row.quantity, row.description, row.created_at) == (
+                export[oid].customer_id, export[oid].quantity, export[oid].description, export[oid].created_at,
+            )
