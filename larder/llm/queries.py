@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from larder.llm.fingerprints import likeness, merkle_tree, pieces, rendered
 from larder.llm.line_dedup import drop_repeated_lines
+from larder.llm.near_duplicates import near_duplicate_groups
 from larder.llm.secrets import FORMATS, find_secrets
 from larder.operators.ranking import with_position
 
@@ -86,3 +87,9 @@ def secret_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     known = F.filter("secrets", lambda s: s["kind"].isin(kinds))
     counts = [count(kind) for kind in kinds]
     return found.select("doc_id", *counts, F.sha2(listed(known), 256).alias("base_sha256"), listed(F.col("secrets")).alias("spans"))
+
+
+def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate group of each document, on two-word shingles at 80 percent."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return near_duplicate_groups(docs, shingle_words=2, percent=80).select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "kept")
