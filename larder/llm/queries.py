@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from larder.llm.fingerprints import likeness, merkle_tree, pieces, rendered
 from larder.llm.line_dedup import drop_repeated_lines
 from larder.llm.near_duplicates import near_duplicate_groups
+from larder.llm.repeated_passages import drop_repeated_passages
 from larder.llm.secrets import FORMATS, find_secrets
 from larder.operators.ranking import with_position
 
@@ -93,3 +94,9 @@ def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame
     """Near-duplicate group of each document, on two-word shingles at 80 percent."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return near_duplicate_groups(docs, shingle_words=2, percent=80).select(F.col("id").alias("doc_id"), "n_shingles", "component_id", "kept")
+
+
+def passages_kept(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents without passages of twenty words that occur earlier, as digests."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    return drop_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
