@@ -10,6 +10,7 @@ from larder.llm.line_dedup import drop_repeated_lines
 from larder.llm.near_duplicates import near_duplicate_groups
 from larder.llm.repeated_passages import drop_repeated_passages
 from larder.llm.secrets import FORMATS, find_secrets
+from larder.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
 from larder.operators.ranking import with_position
 
 
@@ -100,3 +101,27 @@ def passages_kept(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents without passages of twenty words that occur earlier, as digests."""
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     return drop_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def _held_out(doc_id):
+    """A fifth of the documents, never used for learning."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 5 == 0
+
+
+def toxicity_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Learn from the toxic documents in ``labels``, held-out documents excepted."""
+    labels = labels.filter(~_held_out(F.col("doc_id")) & F.col("toxic").isNotNull())
+    prior = labels.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
+    return train_toxicity(docs.filter(~_held_out(F.col("doc_id"))), labels.filter("toxic = 1").select("doc_id"), prior)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of each document, by a model that a fifth of the labels can judge."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    scored = score_toxicity(docs, toxicity_model(docs, _table(spark, tables_dir, "labels")))
+    return scored.select(
+        "doc_id",
+        _held_out(F.col("doc_id")).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )

@@ -20,6 +20,8 @@ BLOCK_BYTES = 2 << 20
 
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
+_NOT_LETTER = np.ones(256, dtype=bool)
+_NOT_LETTER[np.r_[65:91, 97:123, 128:256]] = False
 _FOLD = np.arange(256)
 _FOLD[65:91] += 32  # A-Z to a-z
 
@@ -67,7 +69,9 @@ class Words:
 
     first, last: rows of the batch that the block holds, last excluded.
     row: the text of each word, counted from ``first``; hash: its 64-bit hash;
-    bounds: where each text's words begin, with the total at the end.
+    bounds: where each text's words begin, with the total at the end;
+    beginnings: for each asked length in bytes, the words longer than that and
+    the hashes of their first bytes.
     """
 
     first: int
@@ -75,6 +79,7 @@ class Words:
     row: np.ndarray
     hash: np.ndarray
     bounds: np.ndarray
+    beginnings: list[tuple[np.ndarray, np.ndarray]]
 
     def runs(self, length: int, which: int = 0) -> tuple[np.ndarray, np.ndarray]:
         """Positions and hashes of all runs of ``length`` words inside one text."""
@@ -87,8 +92,14 @@ class Words:
         return mix(_slices(self.hash, starts, ends, _RUN_BASES[which]) + (ends - starts).astype(np.uint64))
 
 
-def words_of(texts: pa.Array, fold_case: bool = False, block_bytes: int = BLOCK_BYTES) -> Iterator[Words]:
-    """Hash the words of ``texts`` block by block; null texts have no words."""
+def words_of(
+    texts: pa.Array, fold_case: bool = False, block_bytes: int = BLOCK_BYTES, letters: bool = False, beginnings: tuple[int, ...] = ()
+) -> Iterator[Words]:
+    """Hash the words of ``texts`` block by block; null texts have no words.
+
+    With ``letters``, words are runs of letters (A-Z, a-z and all characters
+    beyond ASCII). ``beginnings`` asks for hashes of word beginnings too.
+    """
     texts = texts.cast(pa.large_string())
     if texts.null_count:
         texts = texts.fill_null("")
@@ -101,12 +112,12 @@ def words_of(texts: pa.Array, fold_case: bool = False, block_bytes: int = BLOCK_
     while first < n:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + block_bytes, side="right")) - 1)
         last = min(last, n)
-        yield _block(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], first, last, value)
+        yield _block(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], first, last, value, _NOT_LETTER if letters else _SPACE, beginnings)
         first = last
 
 
-def _block(data: np.ndarray, offsets: np.ndarray, first: int, last: int, value: np.ndarray) -> Words:
-    inner = ~_SPACE[data]
+def _block(data: np.ndarray, offsets: np.ndarray, first: int, last: int, value: np.ndarray, gaps: np.ndarray, beginnings: tuple[int, ...]) -> Words:
+    inner = ~gaps[data]
     edges = offsets[1:-1]
     edges = edges[(edges > 0) & (edges < len(data))]
     before = np.zeros(len(data), dtype=bool)
@@ -118,6 +129,11 @@ def _block(data: np.ndarray, offsets: np.ndarray, first: int, last: int, value:
     starts = np.flatnonzero(inner & ~before)
     ends = np.flatnonzero(inner & ~after) + 1
     row = np.searchsorted(offsets, starts, side="right") - 1
-    hashes = mix(_slices(value[data], starts, ends, _BYTE_BASE) + (ends - starts).astype(np.uint64))
+    values = value[data]
+    hashes = mix(_slices(values, starts, ends, _BYTE_BASE) + (ends - starts).astype(np.uint64))
+    begun = []
+    for length in beginnings:
+        longer = np.flatnonzero(ends - starts > length)
+        begun.append((longer, mix(_slices(values, starts[longer], starts[longer] + length, _BYTE_BASE) + np.uint64(1000 + length))))
     bounds = np.searchsorted(row, np.arange(last - first + 1))
-    return Words(first, last, row, hashes, bounds)
+    return Words(first, last, row, hashes, bounds, begun)
