@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from larder.llm.fingerprints import likeness, merkle_tree, pieces, rendered
 from larder.llm.line_dedup import drop_repeated_lines
 from larder.llm.near_duplicates import near_duplicate_groups
+from larder.llm.nearest import nearest_neighbours
 from larder.llm.repeated_passages import drop_repeated_passages
 from larder.llm.secrets import FORMATS, find_secrets
 from larder.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
@@ -125,3 +126,9 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The five nearest embeddings of every fiftieth one, searched among all."""
+    rows = _table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return nearest_neighbours(rows, rows.filter("vec_id % 50 = 0"))
