@@ -7,12 +7,16 @@ from pyspark.sql import functions as F
 
 from larder.llm.fingerprints import likeness, merkle_tree, pieces, rendered
 from larder.llm.line_dedup import drop_repeated_lines
+from larder.llm.mixing import mix_sources
 from larder.llm.near_duplicates import near_duplicate_groups
 from larder.llm.nearest import nearest_neighbours
+from larder.llm.packing import pack_documents
 from larder.llm.repeated_passages import drop_repeated_passages
 from larder.llm.secrets import FORMATS, find_secrets
 from larder.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
+from larder.llm.warc import page_records, read_warc, write_warc
 from larder.operators.ranking import with_position
+from larder.sources.storage import run_folder
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -132,3 +136,32 @@ def embedding_neighbours(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five nearest embeddings of every fiftieth one, searched among all."""
     rows = _table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
     return nearest_neighbours(rows, rows.filter("vec_id % 50 = 0"))
+
+
+def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents repeated or thinned out so that small sources weigh more, in random order."""
+    return mix_sources(_table(spark, tables_dir, "documents"))
+
+
+def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of 8,192 characters."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "source", "text")
+    return pack_documents(docs, with_text=False).drop("text")
+
+
+def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write all pages to web archives, each payload once, and list what the archives hold."""
+    path = f"{run_folder(spark, 'archives')}/pages"
+    write_warc(page_records(_table(spark, tables_dir, "pages")), path)
+    records = read_warc(spark, path, ["record_id", "record_type", "payload_digest", "refers_to", "payload_bytes"])
+
+    def page(name: str):
+        return F.regexp_extract(name, r"(-?[0-9]+)>$", 1).cast("long")
+
+    return records.select(
+        page("record_id").alias("page_id"),
+        "payload_bytes",
+        F.substring_index("payload_digest", ":", -1).alias("payload_digest"),
+        "record_type",
+        F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"),
+    )
