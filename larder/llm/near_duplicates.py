@@ -13,7 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from larder.llm.components import components
@@ -24,6 +24,9 @@ from larder.sources.storage import run_folder
 #: (partial keys, MinHash values in each) of the two collections.
 TABLES = ((8, 2), (12, 3))
 
+#: A set's parity sketch has this many bits; each shingle flips one.
+PARITY_BITS = 1024
+
 _random = np.random.Generator(np.random.PCG64(77))
 _MULTIPLIERS = [_random.integers(1, 1 << 63, (count, width), dtype=np.uint64) * np.uint64(2) + np.uint64(1) for count, width in TABLES]
 
@@ -49,6 +52,18 @@ def shingle_sets(words: Words, length: int) -> tuple[np.ndarray, np.ndarray]:
     return hashes, np.searchsorted(rows, np.arange(words.last - words.first + 1))
 
 
+def _parity_sketches(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """One bit per cell: whether an odd number of the set's shingles fall into it.
+
+    Two sketches differ in at most as many bits as their sets in shingles.
+    """
+    rows = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+    cells = rows * PARITY_BITS + (hashes % np.uint64(PARITY_BITS)).astype(np.int64)
+    odd = np.bincount(cells, minlength=(len(bounds) - 1) * PARITY_BITS) & 1
+    words = np.packbits(odd.astype(np.uint8)).view(np.int64)
+    return pa.ListArray.from_arrays(pa.array(np.arange(len(bounds), dtype=np.int32) * (PARITY_BITS // 64)), pa.array(words))
+
+
 def _signatures(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -78,8 +93,8 @@ def _signatures(length: int):
                     digest_columns.append(pa.array(spread, mask=sizes == 0))
                 own = [batch.column(c).slice(words.first, words.last - words.first) for c in ("id", "text_key")]
                 yield pa.RecordBatch.from_arrays(
-                    [*own, pa.array(sizes, pa.int64()), *digest_columns, *lists],
-                    names=["id", "text_key", "n_shingles", "set1", "set2", "left", "right"],
+                    [*own, pa.array(sizes, pa.int64()), *digest_columns, *lists, _parity_sketches(hashes, bounds)],
+                    names=["id", "text_key", "n_shingles", "set1", "set2", "left", "right", "parity"],
                 )
 
     return run
@@ -138,11 +153,18 @@ def _similar_pairs(pairs: DataFrame, texts: DataFrame, length: int, percent: int
     return judged.filter("similar").select("a", "b")
 
 
-def _candidates(buckets: DataFrame, labels: DataFrame | None, across: bool) -> DataFrame:
+def _may_be_similar(a: str, b: str, percent: int) -> Column:
+    """False only where two parity sketches prove that the sets are too different."""
+    flips = sum((F.bit_count(F.col(f"{a}.parity")[i].bitwiseXOR(F.col(f"{b}.parity")[i])) for i in range(PARITY_BITS // 64)), F.lit(0))
+    return flips * (100 + percent) <= (100 - percent) * (F.col(f"{a}.size") + F.col(f"{b}.size"))
+
+
+def _candidates(buckets: DataFrame, labels: DataFrame | None, sketches: DataFrame, across: bool, percent: int) -> DataFrame:
     """Pairs (a, b) to compare in buckets that still hold more than one group.
 
     Each node is paired with the centre that it shares most buckets with, or
-    ``across`` groups with every other node of its buckets.
+    ``across`` groups with every other node of its buckets whose sketch does
+    not rule it out.
     """
     if labels is None:
         labelled = buckets.withColumn("label", F.col("node"))
@@ -151,9 +173,11 @@ def _candidates(buckets: DataFrame, labels: DataFrame | None, across: bool) -> D
     centres = labelled.groupBy("bucket").agg(F.min(F.struct("label", "node")).alias("centre"), F.max("label").alias("high"))
     mixed = labelled.join(centres.filter("centre.label < high").drop("high"), "bucket")
     if across:
-        left = mixed.select("bucket", F.col("node").alias("a"), F.col("label").alias("label_a"))
-        right = mixed.select("bucket", F.col("node").alias("b"), F.col("label").alias("label_b"))
-        return left.join(right, "bucket").filter("label_a < label_b").select("a", "b").distinct()
+        sketched = mixed.join(sketches, "node")
+        left = sketched.select("bucket", F.col("node").alias("a"), F.col("label").alias("label_a"), F.col("sketch").alias("sketch_a"))
+        right = sketched.select("bucket", F.col("node").alias("b"), F.col("label").alias("label_b"), F.col("sketch").alias("sketch_b"))
+        pairs = left.join(right, "bucket").filter((F.col("label_a") < F.col("label_b")) & _may_be_similar("sketch_a", "sketch_b", percent))
+        return pairs.select("a", "b").distinct()
     tries = mixed.filter("label > centre.label").groupBy("node", F.col("centre.node").alias("centre")).agg(F.count(F.lit(1)).alias("shared"))
     best = tries.groupBy("node").agg(F.max(F.struct("shared", (-F.col("centre")).alias("centre"))).alias("best"))
     return best.select(F.col("node").alias("a"), (-F.col("best.centre")).alias("b"))
@@ -175,20 +199,21 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
 
     Documents with equal sets are one node from the start. Members of a table
     bucket are first compared with one of them only, twice; where a bucket
-    still holds separate groups, all pairs across these are compared. So no
-    candidate is lost, and no bucket of copies is expanded into its pairs.
+    still holds separate groups, all pairs across these are compared, but for
+    those that a sketch of the two sets proves too different. So no candidate
+    is lost, and no bucket of copies is expanded into its pairs.
     """
     spark = docs.sparkSession
     folder = run_folder(spark, "near-duplicates")
     texts = docs.select(column(id).cast("long").alias("id"), column(text).alias("text"))
     keyed = texts.select("id", F.xxhash64("text").alias("text_key"), "text")
-    schema = "id long, text_key long, n_shingles long, set1 long, set2 long, left array<long>, right array<long>"
+    schema = "id long, text_key long, n_shingles long, set1 long, set2 long, left array<long>, right array<long>, parity array<long>"
     keyed.mapInArrow(_signatures(shingle_words), schema).write.parquet(f"{folder}/signatures")
     signed = spark.read.parquet(f"{folder}/signatures")
     nodes = (
         signed.filter("id is not null and n_shingles > 0")
         .groupBy("set1", "set2")
-        .agg(F.min("id").alias("node"), F.any_value("left").alias("left"), F.any_value("right").alias("right"))
+        .agg(F.min("id").alias("node"), F.any_value("left").alias("left"), F.any_value("right").alias("right"), F.struct(F.any_value("n_shingles").alias("size"), F.any_value("parity").alias("parity")).alias("sketch"))
     )
     entries = (
         nodes.select("node", F.posexplode("left").alias("i", "l"), "right")
@@ -201,7 +226,7 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
 
     labels = None
     for step, across in enumerate((False, False, True)):
-        pairs = _candidates(buckets, labels, across).checkpoint()
+        pairs = _candidates(buckets, labels, nodes.select("node", "sketch"), across, percent).checkpoint()
         _similar_pairs(pairs, texts, shingle_words, percent).write.parquet(f"{folder}/links/step={step}")
         labels = components(spark.read.parquet(f"{folder}/links")).select("node", F.col("component").alias("label"))
 
