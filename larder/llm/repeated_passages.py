@@ -126,8 +126,9 @@ def _maybe_repeated(window: int, bits: int, sketch):
     """Windows that the sketch can't clear.
 
     Of equal windows in one block only the earliest is sent on; the others are
-    known to be repeated and leave as whole stretches, with ``known`` set and
-    their own id for a hash.
+    known to be repeated and leave as whole stretches, with -1 for ``check`` and
+    their own id for ``hash``. ``span`` holds the first word in its upper half,
+    the end in its lower half.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,11 +163,9 @@ def _maybe_repeated(window: int, bits: int, sketch):
                         pa.array(np.concatenate([(second[sent] >> np.uint64(33)).astype(np.int32), np.full(len(a), -1, np.int32)])),
                         pa.array(owner[pick], pa.int64()),
                         pa.array(owner_key[pick], pa.int32()),
-                        pa.array(place[pick], pa.int32()),
-                        pa.array(np.concatenate([place[sent], place[b]]) + window, pa.int32()),
-                        pa.array(np.repeat([False, True], [len(sent), len(a)])),
+                        pa.array((place[pick] << 32) + np.concatenate([place[sent], place[b]]) + window, pa.int64()),
                     ],
-                    names=["hash", "check", "id", "text_key", "first", "end", "known"],
+                    names=["hash", "check", "id", "text_key", "span"],
                 )
 
     return run
@@ -212,14 +211,14 @@ def drop_repeated_passages(docs: DataFrame, id: str = "doc_id", text: str = "tex
     size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     bits = min(MAX_CELL_BITS, max(PAGE_BITS, math.ceil(math.log2(size / 10 + 1))))
     sketch = spark.sparkContext.broadcast(repeated_cells(texts.select("text"), window, bits))
-    schema = "hash long, check int, id long, text_key int, first int, end int, known boolean"
+    schema = "hash long, check int, id long, text_key int, span long"
     windows = texts.mapInArrow(_maybe_repeated(window, bits, sketch), schema)
-    earlier = F.rank().over(Window.partitionBy("hash", "check").orderBy("id", "first"))
+    earlier = F.rank().over(Window.partitionBy("hash", "check").orderBy("id", "span"))
     repeated = (
         windows.withColumn("rank", earlier)
-        .filter("known or rank > 1")
+        .filter("check = -1 or rank > 1")
         .groupBy("id", "text_key")
-        .agg(F.collect_list(F.shiftleft(F.col("first").cast("long"), 32) + F.col("end")).alias("spans"))
+        .agg(F.collect_list("span").alias("spans"))
         .select(F.col("id").alias("other_id"), F.col("text_key").alias("other_key"), "spans")
     )
     same = (F.col("id") == F.col("other_id")) & (F.hash("text") == F.col("other_key"))
