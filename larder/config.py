@@ -39,7 +39,3 @@ TOP_K = 10
 TOP_WORDS_K = 20
 KPI_CAP = 10
 SEARCH_SIZE = 10
-
-# Query-term tables (one row per distinct field and term of the queries) up to
-# this many rows are broadcast to the postings; larger ones are shuffle-joined.
-SEARCH_BROADCAST_TERMS = 200_000

@@ -13,6 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from larder.functions.json_text import is_json_object
+
 # Broker record layout (the columns Spark's Kafka source produces).
 BROKER_RECORD_SCHEMA = T.StructType(
     [
@@ -59,6 +61,12 @@ SOURCE_SCHEMA = T.StructType(
 )
 
 
+# The same image for row values of any 64-bit quantity.
+WIDE_ORDER_IMAGE_SCHEMA = T.StructType(
+    [T.StructField(f.name, T.LongType() if f.name == "quantity" else f.dataType) for f in ORDER_IMAGE_SCHEMA.fields]
+)
+
+
 def payload_schema(image: T.StructType = ORDER_IMAGE_SCHEMA) -> T.StructType:
     """The change payload for a table whose row image is ``image``."""
     return T.StructType(
@@ -75,17 +83,10 @@ def payload_schema(image: T.StructType = ORDER_IMAGE_SCHEMA) -> T.StructType:
     )
 
 
-_CORRUPT = "_corrupt_record"
-
-
 def _message_schema(image: T.StructType) -> T.StructType:
     payload = payload_schema(image)
     # The top level accepts both shapes: a wrapped payload and the bare fields.
-    return T.StructType(
-        [T.StructField("payload", payload)]
-        + list(payload.fields)
-        + [T.StructField(_CORRUPT, T.StringType())]
-    )
+    return T.StructType([T.StructField("payload", payload), *payload.fields])
 
 
 def decode_value(value: Column | str = "value") -> Column:
@@ -100,40 +101,19 @@ def is_utf8(value: Column | str = "value") -> Column:
     return F.is_valid_utf8(v.cast("string"))
 
 
-# JSON text whose first significant character opens an object.
-_OBJECT_START = r"^[ \t\n\r]*\{"
-
-
 def parse_envelope(value: Column | str = "value", image: T.StructType = ORDER_IMAGE_SCHEMA) -> Column:
     """Parse message bytes into ``struct<readable, wrapped, payload>``.
 
-    ``readable`` is true for valid UTF-8 text holding a JSON object. The
+    ``readable`` is true for valid UTF-8 text that is one whole JSON object. The
     payload is the object under ``payload`` when that is an object, otherwise
     the top-level object itself. Unreadable input gives a NULL payload.
     Type mismatches inside the payload null only the mismatched field.
     """
     v = F.col(value) if isinstance(value, str) else value
     text = v.cast("string")
-    parsed = F.from_json(text, _message_schema(image), {"columnNameOfCorruptRecord": _CORRUPT})
+    parsed = F.from_json(text, _message_schema(image))
     payload_fields = payload_schema(image).fieldNames()
-    all_null = None
-    for name in ["payload"] + payload_fields:
-        cond = parsed[name].isNull()
-        all_null = cond if all_null is None else (all_null & cond)
-    # A syntax error leaves every field NULL and the corrupt column set; a
-    # type mismatch keeps the other fields. Only in the ambiguous case do we
-    # pay for a strict second parse.
-    syntax_ok = (
-        F.when(parsed[_CORRUPT].isNull(), F.lit(True))
-        .when(~all_null, F.lit(True))
-        .otherwise(F.try_parse_json(text).isNotNull())
-    )
-    readable = (
-        F.coalesce(F.is_valid_utf8(text), F.lit(False))
-        & F.coalesce(text.rlike(_OBJECT_START), F.lit(False))
-        & parsed.isNotNull()
-        & syntax_ok
-    )
+    readable = F.coalesce(F.is_valid_utf8(text), F.lit(False)) & is_json_object(text)
     wrapped = parsed["payload"].isNotNull()
     bare = F.struct(*[parsed[name].alias(name) for name in payload_fields])
     payload = F.when(readable, F.when(wrapped, parsed["payload"]).otherwise(bare))

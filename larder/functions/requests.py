@@ -1,6 +1,6 @@
 """Validation of raw order-entry request bodies.
 
-Bodies are parsed once into Spark's VARIANT type, which keeps JSON value
+Bodies are parsed once into a map of VARIANT values, which keep JSON value
 types, so "3" (a string), 3 (a number), 3.5 and true can be told apart
 without a Python UDF.
 """
@@ -10,26 +10,27 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from larder.functions.json_text import is_json_object
+
 INTEGER_FIELDS = ("customer_id", "restaurant_id", "menu_item_id", "quantity")
 TEXT_FIELD = "description"
 REQUEST_FIELDS = INTEGER_FIELDS + (TEXT_FIELD,)
 
-_OBJECT_START = r"^[ \t\n\r]*\{"
 _INT_TEXT = r"^\s*([+-]?[0-9]+)\s*$"
 _BLANK = r"^[ \t\r\n]*$"
-# Doubles beyond this magnitude cannot be exact 64-bit integers.
-_BIGINT_LIMIT = 9.223372036854775e18
+_WHOLE_DECIMAL = r"^-?[0-9]+(\.0*)?$"
+_BIGINT_END = 2.0**63  # the first double above all 64-bit integers
 
 
 def parse_body(body: Column | str) -> Column:
-    """The body as VARIANT when it is a JSON object, else NULL."""
+    """Top-level keys and VARIANT values when the body is one whole JSON object, else NULL."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.when(b.rlike(_OBJECT_START), F.try_parse_json(b))
+    return F.when(is_json_object(b), F.from_json(b, "map<string,variant>"))
 
 
 def field(v: Column, name: str) -> Column:
-    """The raw VARIANT of a top-level key (SQL NULL when the key is absent)."""
-    return F.try_variant_get(v, f"$.{name}", "variant")
+    """The raw VARIANT of a top-level key, its last one if repeated (SQL NULL when absent)."""
+    return F.try_element_at(F.filter(F.map_entries(v), lambda e: e["key"] == name), F.lit(-1))["value"]
 
 
 def variant_type(x: Column) -> Column:
@@ -49,14 +50,12 @@ def as_integer(x: Column) -> Column:
     as_double = F.try_variant_get(x, "$", "double")
     as_bigint = F.try_variant_get(x, "$", "bigint")
     integral = t.isin("TINYINT", "SMALLINT", "INT", "BIGINT")
-    decimal_scale = F.regexp_extract(t, r"^DECIMAL\(\d+,(\d+)\)$", 1)
-    whole_decimal = t.startswith("DECIMAL") & (
-        (decimal_scale == "0") | (F.floor(as_double) == as_double)
-    )
+    whole_decimal = t.startswith("DECIMAL") & as_text.rlike(_WHOLE_DECIMAL)
     whole_double = (
         t.isin("DOUBLE", "FLOAT")
         & (F.floor(as_double) == as_double)
-        & (F.abs(as_double) < F.lit(_BIGINT_LIMIT))
+        & (as_double >= -_BIGINT_END)
+        & (as_double < _BIGINT_END)
     )
     return (
         F.when(integral | whole_decimal, as_bigint)

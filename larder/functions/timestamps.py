@@ -19,21 +19,21 @@ def micros_to_timestamp(micros: Column | str, whole_seconds: bool = True) -> Col
     """
     m = F.col(micros) if isinstance(micros, str) else micros
     if whole_seconds:
-        m = m - F.pmod(m, F.lit(_MICROS_PER_SECOND))
+        m = F.try_subtract(m, F.pmod(m, F.lit(_MICROS_PER_SECOND)))
     in_range = m.between(F.lit(_MIN_MICROS), F.lit(_MAX_MICROS))
     epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
     return F.when(in_range, F.timestamp_add("MICROSECOND", m, epoch))
 
 
 def timestamp_to_micros(ts: Column | str) -> Column:
-    """TIMESTAMP_NTZ to epoch microseconds, without a zone."""
+    """TIMESTAMP_NTZ to epoch microseconds, from its date and clock fields, without a zone."""
     t = F.col(ts) if isinstance(ts, str) else ts
-    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
-    return F.timestamp_diff("MICROSECOND", epoch, t)
+    days = F.datediff(t.cast("date"), F.lit("1970-01-01").cast("date")).cast("bigint")
+    seconds = (days * 24 + F.hour(t)) * 3600 + F.minute(t) * 60
+    return seconds * _MICROS_PER_SECOND + (F.extract(F.lit("SECOND"), t) * _MICROS_PER_SECOND).cast("bigint")
 
 
 def iso_text(ts: Column | str) -> Column:
     """ISO-8601 text 'YYYY-MM-DDTHH:MM:SS' of a TIMESTAMP_NTZ, fraction dropped."""
     t = F.col(ts) if isinstance(ts, str) else ts
-    whole = F.date_trunc("second", t).cast("timestamp_ntz")
-    return F.replace(F.substring(whole.cast("string"), 1, 19), F.lit(" "), F.lit("T"))
+    return F.replace(F.substring(t.cast("string"), 1, 19), F.lit(" "), F.lit("T"))

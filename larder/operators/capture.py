@@ -51,7 +51,7 @@ def snapshot_messages(orders: DataFrame, lsn: int = 0, ts_ms: int = 0) -> DataFr
 
 WIRE_IMAGE_DDL = (
     "struct<id:bigint,customer_id:bigint,restaurant_id:bigint,menu_item_id:bigint,"
-    "quantity:int,description:string,created_at:bigint>"
+    "quantity:bigint,description:string,created_at:bigint>"
 )
 
 

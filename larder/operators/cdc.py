@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder import config
+from larder.functions.json_text import is_json
 from larder.functions import messages as M
 from larder.functions.timestamps import micros_to_timestamp
 
@@ -53,7 +54,7 @@ def decoded_records(records: DataFrame) -> DataFrame:
     return records.select("partition", "offset", M.decode_value("value").alias("json"))
 
 
-def envelopes(records: DataFrame) -> DataFrame:
+def envelopes(records: DataFrame, image=M.ORDER_IMAGE_SCHEMA) -> DataFrame:
     """Records with the parsed envelope in column ``env`` (narrow, no shuffle).
 
     The parse runs in a projection (code-generated, shared subexpressions),
@@ -63,7 +64,7 @@ def envelopes(records: DataFrame) -> DataFrame:
     twice; a filter is never pushed below the generator that produces its
     columns.
     """
-    parsed = records.select(*records.columns, M.parse_envelope("value").alias("_env"))
+    parsed = records.select(*records.columns, M.parse_envelope("value", image).alias("_env"))
     return parsed.select(*records.columns, F.inline(F.array(F.struct(F.col("_env").alias("env")))))
 
 
@@ -90,7 +91,7 @@ def parsed_envelopes(records: DataFrame) -> DataFrame:
     return distinct_records(out)
 
 
-def flat_events(records: DataFrame, keep=("partition", "offset")) -> DataFrame:
+def flat_events(records: DataFrame, keep=("partition", "offset"), schema=M.ORDER_IMAGE_SCHEMA) -> DataFrame:
     """One flat order event per record (copies not yet removed).
 
     The row image is ``after`` when it is an object, else ``before``; the
@@ -99,7 +100,7 @@ def flat_events(records: DataFrame, keep=("partition", "offset")) -> DataFrame:
     """
     p = F.col("env.payload")
     image = M.row_image(p)
-    return envelopes(records).select(
+    return envelopes(records, schema).select(
         *keep,
         p["op"].alias("op"),
         image["id"].alias("order_id"),
@@ -213,7 +214,7 @@ def unreadable_reason(text: F.Column, utf8: F.Column, env: F.Column) -> F.Column
         F.when(text.isNull(), F.lit(None).cast("string"))
         .when(~utf8, F.lit("not_utf8"))
         .when(env["readable"] & env["payload"]["op"].isNotNull(), F.lit(None).cast("string"))
-        .when(F.try_parse_json(text).isNull(), F.lit("not_json"))
+        .when(~is_json(text), F.lit("not_json"))
         .when(~text.rlike(r"^[ \t\n\r]*\{"), F.lit("not_object"))
         .when(env["payload"]["op"].isNull(), F.lit("no_op"))
     )

@@ -105,13 +105,8 @@ PRECISION_RULES = (("dishes", "price", 8),)
 
 
 def duplicate_ids(table: DataFrame, key: str = "id") -> DataFrame:
-    """Rows whose key occurs more than once (every such row).
-
-    Counting is a partial aggregation; the repeated keys are then matched
-    back with a semi join.
-    """
-    repeated = table.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(key)
-    return table.join(repeated, key, "left_semi")
+    """Each key that more than one row has, once."""
+    return table.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > 1).select(key)
 
 
 def constraint_flags(name: str, table: DataFrame) -> DataFrame:
@@ -126,7 +121,7 @@ def constraint_flags(name: str, table: DataFrame) -> DataFrame:
     for t, c, digits in PRECISION_RULES:
         if t == name:
             checks.append(F.when(F.abs(F.col(c)) >= F.lit(10**digits), F.struct(F.lit(c).alias("column_name"), F.lit("precision").alias("rule"))))
-    dup = duplicate_ids(table.select("id")).distinct().withColumn("_dup", F.lit(True))
+    dup = duplicate_ids(table).withColumn("_dup", F.lit(True))
     flagged = table.join(dup, "id", "left")
     checks.append(F.when(F.col("_dup"), F.struct(F.lit("id").alias("column_name"), F.lit("primary_key").alias("rule"))))
     return flagged.select("id", F.array_compact(F.array(*checks)).alias("broken"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from larder.functions.messages import WIDE_ORDER_IMAGE_SCHEMA
 from larder.operators import capture, cdc, ingest
 from larder.operators.enrich import order_details as details
 from larder.operators.ranking import with_position
@@ -89,7 +90,7 @@ def inserted_rows(result: DataFrame) -> DataFrame:
         "customer_id",
         "restaurant_id",
         "menu_item_id",
-        F.col("quantity").cast("int").alias("quantity"),
+        "quantity",
         "description",
         ingest.utc_wall_clock("received_at").alias("created_at"),
     )
@@ -122,8 +123,8 @@ def insert_then_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
     new_version = orders.unionByName(spark.read.parquet(f"{root}/orders_appended"))
     messages = capture.change_messages(capture.capture_changes(orders, new_version))
     messages.write.parquet(f"{root}/messages")
-    parsed = cdc.flat_events(spark.read.parquet(f"{root}/messages"), keep=())
-    return parsed.select("order_id", "op", F.col("quantity").cast("bigint").alias("quantity"), "description")
+    parsed = cdc.flat_events(spark.read.parquet(f"{root}/messages"), keep=(), schema=WIDE_ORDER_IMAGE_SCHEMA)
+    return parsed.select("order_id", "op", "quantity", "description")
 
 
 def change_log_from_export(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -143,3 +143,25 @@ def test_quarantine_and_topic_counts_match_python(spark, data_root):
                 c[3] += f"kitchen.{src['schema']}.{src['table']}" == t
         got_counts = {r.topic: [r.records, r.tombstones, r.unparsable, r.routed] for r in changes.topic_record_counts(spark, d).collect()}
         assert got_counts == counts, folder
+
+
+def test_every_cut_of_a_message_is_unreadable(spark):
+    """Made-up messages, cut after every byte or followed by other text."""
+    image = '{"id":7,"quantity":2,"description":"a } b"}'
+    bare = '{"before":null,"after":%s,"source":{"version":"1","lsn":5},"op":"c","ts_ms":1}' % image
+    op_first = '{"op":"c","after":%s,"source":{"version":"1","lsn":5}}' % image
+    wrapped = '{"schema":{"type":"struct"},"payload":%s}' % bare
+    texts = [m[:cut] for m in (bare, op_first, wrapped) for cut in range(1, len(m))]
+    texts += [m + tail for m in (bare, wrapped) for tail in (" trailing", "}", "]", "} x", "] x", ",{}")]
+    rows = [(None, bytearray(t.encode()), "t", 0, i, None) for i, t in enumerate(texts)]
+    records = spark.createDataFrame(rows, BROKER_RECORD_SCHEMA)
+    events = cdc.flat_events(records).filter("op is not null or order_id is not null or lsn is not null")
+    assert events.collect() == []
+    assert {r.reason for r in cdc.quarantine_reasons(records).collect()} == {"not_json"}
+    assert cdc.quarantine_reasons(records).count() == len(texts)
+
+
+def test_repeated_keys_are_readable(spark):
+    value = bytearray(b'{"op":"u","op":"c","after":{"id":7}}')
+    records = spark.createDataFrame([(None, value, "t", 0, 0, None)], BROKER_RECORD_SCHEMA)
+    assert [(r.op, r.order_id) for r in cdc.flat_events(records).collect()] == [("c", 7)]

@@ -2,6 +2,7 @@
 
 import json
 import re
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -16,8 +17,8 @@ def py_integer(v):
         return None
     if isinstance(v, int):
         return v if -(2**63) <= v < 2**63 else None
-    if isinstance(v, float):
-        return int(v) if v.is_integer() and abs(v) < 9.2e18 else None
+    if isinstance(v, Decimal):
+        return int(v) if v == v.to_integral_value() and -(2**63) <= v < 2**63 else None
     if isinstance(v, str):
         m = re.fullmatch(r"\s*([+-]?[0-9]+)\s*", v)
         if m:
@@ -28,7 +29,7 @@ def py_integer(v):
 
 def py_errors(body, rules="api"):
     try:
-        obj = json.loads(body) if body else None
+        obj = json.loads(body, parse_float=Decimal) if body else None
     except ValueError:
         obj = None
     if not isinstance(obj, dict) or not re.match(r"^[ \t\n\r]*\{", body):
@@ -60,6 +61,9 @@ BODIES = [
     '{"customer_id": 99999999999999999999, "restaurant_id": "1e3", "menu_item_id": -4, "quantity": -1, "description": 5}',
     '{"customer_id": 0, "restaurant_id": 0, "menu_item_id": 0, "quantity": 2, "description": "", "extra": 1}',
     '{"customer_id": 1, "restaurant_id": 2',
+    '{"customer_id": 1, "restaurant_id": 2, "menu_item_id": 3, "quantity": 1, "description": "ok"} and more',
+    '{"customer_id": "x", "customer_id": 1, "restaurant_id": 2, "menu_item_id": 3, "quantity": 1, "description": "ok"}',
+    '{"customer_id": 12345678901234567.5, "restaurant_id": -9223372036854775808.0, "menu_item_id": 3000000000, "quantity": 1e3, "description": ""}',
     "[1, 2]",
     "",
     None,
@@ -124,7 +128,7 @@ def test_defaults_match_python_on_logged_requests(spark, sf001):
     want = {}
     for rid, body in bodies.items():
         try:
-            obj = json.loads(body) if body else None
+            obj = json.loads(body, parse_float=Decimal) if body else None
         except ValueError:
             obj = None
         if not isinstance(obj, dict) or not re.match(r"^[ \t\n\r]*\{", body):
