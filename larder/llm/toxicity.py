@@ -114,7 +114,10 @@ def _fit(rows: np.ndarray, slots: np.ndarray, toxic: np.ndarray, prior: float, b
         values -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-8)
     # The prior also says how many unlabelled texts should come out as toxic.
     z = np.bincount(rows, weights=values[at], minlength=len(toxic)) + values[-1]
-    bias = values[-1] - np.quantile(z[~toxic], 1 - prior)
+    levels, counts = np.unique(z[~toxic], return_counts=True)
+    share = np.cumsum(counts[::-1])[::-1] / n_other
+    cut = int(np.abs(share - prior).argmin())
+    bias = values[-1] - (levels[cut] + levels[max(0, cut - 1)]) / 2
     return ToxicityModel(useful.astype(np.int32), values[:-1].astype(np.float32), float(bias))
 
 
