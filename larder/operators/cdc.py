@@ -173,21 +173,22 @@ def latest_events(events: DataFrame, columns=None) -> DataFrame:
     return latest_by_key(events, "order_id", STATE_ORDER, columns)
 
 
-def live_orders(events: DataFrame, whole_seconds: bool = True) -> DataFrame:
+def live_orders(events: DataFrame, whole_seconds: bool = True, columns: tuple[str, ...] | None = None) -> DataFrame:
     """Fold snapshot, insert, update and delete events into the live orders.
 
     The latest state-changing event per order wins; a final delete removes the
     order even when the insert is in the same batch, and a later insert
     revives it. Output: order_id, image columns, created_at (TIMESTAMP_NTZ),
-    lsn, offset, partition, op.
+    lsn, offset, partition, op. Name the image ``columns`` that are needed, and
+    the fold sorts and shuffles no others.
     """
-    latest = latest_events(
-        state_events(events).select("order_id", *STATE_ORDER, "op", *IMAGE_COLUMNS, "created_us"),
-    )
+    wanted = [*IMAGE_COLUMNS, "created_at"] if columns is None else list(columns)
+    carried = ["created_us" if c == "created_at" else c for c in wanted]
+    latest = latest_events(state_events(events).select("order_id", *STATE_ORDER, "op", *carried))
+    created = micros_to_timestamp("created_us", whole_seconds).alias("created_at") if "created_at" in wanted else None
     return latest.filter(F.col("op") != config.DELETE_OP).select(
         "order_id",
-        *IMAGE_COLUMNS,
-        micros_to_timestamp("created_us", whole_seconds).alias("created_at"),
+        *[created if c == "created_at" else F.col(c) for c in wanted],
         *STATE_ORDER,
         "op",
     )

@@ -99,7 +99,7 @@ def micros_to_timestamp_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def timestamp_iso_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Creation time of each live order as ISO-8601 text without zone."""
-    return inputs.live(spark, tables_dir).select("order_id", iso_text("created_at").alias("created_at_iso"))
+    return inputs.live(spark, tables_dir, ("created_at",)).select("order_id", iso_text("created_at").alias("created_at_iso"))
 
 
 def corrupt_message_quarantine(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:

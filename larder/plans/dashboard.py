@@ -31,7 +31,7 @@ def gold_by_category(spark: SparkSession, tables_dir: str, path: str | None = No
 
 def live_order_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of live orders."""
-    return analytics.order_total(inputs.live(spark, tables_dir))
+    return analytics.order_total(inputs.live(spark, tables_dir, ()))
 
 
 def top_restaurants(spark: SparkSession, tables_dir: str, k: int = config.TOP_K) -> DataFrame:
@@ -76,17 +76,17 @@ def approx_live_restaurant_count(spark: SparkSession, tables_dir: str) -> DataFr
 
 def tokenize_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word-cloud tokens of each live order's description."""
-    return wordcloud.tokenize(inputs.live(spark, tables_dir))
+    return wordcloud.tokenize(inputs.live(spark, tables_dir, ("description",)))
 
 
 def remove_stop_words(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Word-cloud tokens without stop words."""
-    return wordcloud.without_stop_words(wordcloud.tokenize(inputs.live(spark, tables_dir)))
+    return wordcloud.without_stop_words(wordcloud.tokenize(inputs.live(spark, tables_dir, ("description",))))
 
 
 def description_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Occurrences of each word over live order descriptions."""
-    return wordcloud.word_counts(inputs.live(spark, tables_dir))
+    return wordcloud.word_counts(inputs.live(spark, tables_dir, ("description",)))
 
 
 def top_words(spark: SparkSession, tables_dir: str, k: int = config.TOP_WORDS_K) -> DataFrame:
@@ -116,7 +116,7 @@ def dashboard_snapshot(spark: SparkSession, tables_dir: str) -> DataFrame:
     top_restaurants and top_categories (name, count, pct_of_max), and
     top_words (word, count, weight).
     """
-    return analytics.dashboard_snapshot(inputs.live_named(spark, tables_dir))
+    return analytics.dashboard_snapshot(inputs.live_named(spark, tables_dir, ("description",)))
 
 
 def restaurant_daily_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -125,7 +125,7 @@ def restaurant_daily_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
     Columns: restaurant (NULL group kept), created_date (NULL when the order
     has no creation time), orders. One partial aggregation over live orders.
     """
-    named = inputs.live_named(spark, tables_dir)
+    named = inputs.live_named(spark, tables_dir, ("created_at",))
     return named.groupBy("restaurant", F.to_date("created_at").alias("created_date")).agg(
         F.count(F.lit(1)).alias("orders")
     )

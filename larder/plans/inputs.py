@@ -20,15 +20,18 @@ def order_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cdc.flatten_events(order_records(spark, tables_dir))
 
 
-def live(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Live orders folded from the whole change topic."""
-    return cdc.live_orders(cdc.order_events(read_changes(spark, tables_dir)))
+def live(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] | None = None) -> DataFrame:
+    """Live orders folded from the whole change topic, with all or the named order columns."""
+    return cdc.live_orders(cdc.order_events(read_changes(spark, tables_dir)), columns=columns)
 
 
-def live_named(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Live orders with ``restaurant`` and ``category`` from the restaurant extract."""
+def live_named(spark: SparkSession, tables_dir: str, columns: tuple[str, ...] = ()) -> DataFrame:
+    """Live orders with ``restaurant`` and ``category`` from the restaurant extract.
+
+    Only the order columns named in ``columns`` come along.
+    """
     restaurants = restaurants_dim(read_table(spark, tables_dir, RESTAURANTS))
-    return with_restaurant(live(spark, tables_dir), restaurants)
+    return with_restaurant(live(spark, tables_dir, ("restaurant_id", *columns)), restaurants)
 
 
 def live_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

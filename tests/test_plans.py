@@ -58,3 +58,10 @@ def test_the_check_flags_a_global_window(spark):
 
     df = spark.range(100).withColumn("r", F.row_number().over(Window.orderBy("id")))
     assert _unbounded_windows(df._jdf.queryExecution().executedPlan().toString())
+
+
+@pytest.mark.parametrize("job", [dashboard.live_order_total, dashboard.top_restaurants, dashboard.dashboard_kpis, dashboard.restaurant_daily_orders])
+def test_counts_do_not_shuffle_descriptions(spark, sf0001, job):
+    plan = job(spark, sf0001)._jdf.queryExecution().executedPlan().toString()
+    above_parse = plan[: plan.index("from_json")]
+    assert "description" not in above_parse.replace("StructField(description", "")
