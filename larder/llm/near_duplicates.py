@@ -159,12 +159,18 @@ def _may_be_similar(a: str, b: str, percent: int) -> Column:
     return flips * (100 + percent) <= (100 - percent) * (F.col(f"{a}.size") + F.col(f"{b}.size"))
 
 
+def _first_shared(side: str, count: int) -> Column:
+    """Index of the first partial key that the sketches of a pair have in common."""
+    a, b = F.col(f"sketch_a.{side}"), F.col(f"sketch_b.{side}")
+    return F.coalesce(*[F.when(a[i] == b[i], i) for i in range(count)])
+
+
 def _candidates(buckets: DataFrame, labels: DataFrame | None, sketches: DataFrame, across: bool, percent: int) -> DataFrame:
     """Pairs (a, b) to compare in buckets that still hold more than one group.
 
     Each node is paired with the centre that it shares most buckets with, or
     ``across`` groups with every other node of its buckets whose sketch does
-    not rule it out.
+    not rule it out. Such a pair is taken from the first table that it shares.
     """
     if labels is None:
         labelled = buckets.withColumn("label", F.col("node"))
@@ -174,9 +180,11 @@ def _candidates(buckets: DataFrame, labels: DataFrame | None, sketches: DataFram
     mixed = labelled.join(centres.filter("centre.label < high").drop("high"), "bucket")
     if across:
         sketched = mixed.join(sketches, "node")
-        left = sketched.select("bucket", F.col("node").alias("a"), F.col("label").alias("label_a"), F.col("sketch").alias("sketch_a"))
+        left = sketched.select("bucket", "i", "j", F.col("node").alias("a"), F.col("label").alias("label_a"), F.col("sketch").alias("sketch_a"))
         right = sketched.select("bucket", F.col("node").alias("b"), F.col("label").alias("label_b"), F.col("sketch").alias("sketch_b"))
-        pairs = left.join(right, "bucket").filter((F.col("label_a") < F.col("label_b")) & _may_be_similar("sketch_a", "sketch_b", percent))
+        once = (_first_shared("left", TABLES[0][0]) == F.col("i")) & (_first_shared("right", TABLES[1][0]) == F.col("j"))
+        apart = F.col("label_a") < F.col("label_b")
+        pairs = left.join(right, "bucket").filter(apart & once & _may_be_similar("sketch_a", "sketch_b", percent))
         return pairs.select("a", "b").distinct()
     tries = mixed.filter("label > centre.label").groupBy("node", F.col("centre.node").alias("centre")).agg(F.count(F.lit(1)).alias("shared"))
     best = tries.groupBy("node").agg(F.max(F.struct("shared", (-F.col("centre")).alias("centre"))).alias("best"))
@@ -218,7 +226,7 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
     entries = (
         nodes.select("node", F.posexplode("left").alias("i", "l"), "right")
         .select("node", "i", "l", F.posexplode("right").alias("j", "r"))
-        .select(F.xxhash64("i", "l", "j", "r").alias("bucket"), "node")
+        .select(F.xxhash64("i", "l", "j", "r").alias("bucket"), "node", "i", "j")
     )
     shared = entries.groupBy("bucket").agg(F.min("node").alias("low"), F.max("node").alias("high")).filter("low < high").select("bucket")
     entries.join(shared, "bucket").write.parquet(f"{folder}/buckets")
@@ -226,7 +234,7 @@ def near_duplicate_groups(docs: DataFrame, id: str = "doc_id", text: str = "text
 
     labels = None
     for step, across in enumerate((False, False, True)):
-        pairs = _candidates(buckets, labels, nodes.select("node", "sketch"), across, percent).checkpoint()
+        pairs = _candidates(buckets, labels, nodes.select("node", F.struct("sketch.*", "left", "right").alias("sketch")), across, percent).checkpoint()
         _similar_pairs(pairs, texts, shingle_words, percent).write.parquet(f"{folder}/links/step={step}")
         labels = components(spark.read.parquet(f"{folder}/links")).select("node", F.col("component").alias("label"))
 
