@@ -21,9 +21,9 @@ def utc_date(ts: str = "timestamp") -> F.Column:
 
 
 def dated_events(records: DataFrame) -> DataFrame:
-    """Flat events with ``batch_date``, one per distinct record."""
+    """Flat events with ``batch_date``; copies of a record are not removed."""
     dated = records.withColumn("batch_date", utc_date("timestamp"))
-    return cdc.distinct_records(cdc.flat_events(dated, keep=("partition", "offset", "batch_date")))
+    return cdc.flat_events(dated, keep=("partition", "offset", "batch_date"))
 
 
 def silver_rows(events: DataFrame) -> DataFrame:
@@ -40,10 +40,18 @@ def silver_rows(events: DataFrame) -> DataFrame:
     )
 
 
-def last_batch(events: DataFrame, rows: DataFrame) -> DataFrame:
-    """Rows of the latest batch date among all records (empty if it has none)."""
-    latest = events.agg(F.max("batch_date").alias("batch_date"))
-    return rows.join(F.broadcast(latest), "batch_date", "left_semi")
+def last_batch_records(records: DataFrame) -> DataFrame:
+    """Records of the latest UTC day with a valid event; none if there is no such day.
+
+    The day is looked up at once, so the scan of the result skips all others.
+    """
+    valid = cdc.valid_events(cdc.flat_events(records, keep=("timestamp",)))
+    newest = valid.agg(F.max(F.unix_micros("timestamp"))).first()[0]
+    if newest is None:
+        return records.filter(F.lit(False))
+    start = newest - newest % _MICROS_PER_DAY
+    ends = [F.timestamp_micros(F.lit(t)) for t in (start, start + _MICROS_PER_DAY - 1)]
+    return records.filter(F.col("timestamp").between(*ends))
 
 
 def batch_metrics(events: DataFrame) -> DataFrame:
@@ -52,26 +60,27 @@ def batch_metrics(events: DataFrame) -> DataFrame:
     ``live_orders`` is the live count after applying all batches up to the
     date. Each order's state is computed only on the dates it has events
     (a window per order bounded by the number of batches); the changes of the
-    live count are summed per date and accumulated over the dates.
+    live count are summed per date and accumulated over the dates. Copies of
+    records change nothing. Records without an order form one group per date,
+    so that a date with no others still has its row.
     """
-    dates = events.select("batch_date").distinct()
-    upserted = (
-        cdc.upsert_events(events)
+    valid = F.col("order_id").isNotNull()
+    version = F.when(valid & F.col("op").isin(*config.STATE_OPS), F.struct("lsn", "offset", "partition", "op"))
+    upsert = F.when(valid & F.col("op").isin(*config.UPSERT_OPS), 1).otherwise(0)
+    per_day = events.groupBy("order_id", "batch_date").agg(F.max(version).alias("_version"), F.max(upsert).alias("_upserted"))
+    by_date = Window.partitionBy("order_id").orderBy("batch_date")
+    latest = F.max("_version").over(by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    running = per_day.withColumn("_latest", latest)
+    live_now = F.coalesce(F.col("_latest.op") != config.DELETE_OP, F.lit(False)).cast("int")
+    change = live_now - F.lag(live_now, 1, 0).over(by_date)
+    timeline = (
+        running.select("batch_date", "_upserted", change.alias("_change"))
         .groupBy("batch_date")
-        .agg(F.count_distinct("order_id").alias("upserted"))
+        .agg(F.sum("_upserted").alias("upserted"), F.sum("_change").alias("_change"))
     )
-    state = cdc.state_events(events)
-    per_day = state.groupBy("order_id", "batch_date").agg(F.max(F.struct("lsn", "offset", "partition", "op")).alias("_m"))
-    w = Window.partitionBy("order_id").orderBy("batch_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    running = per_day.withColumn("_run", F.max("_m").over(w))
-    live_now = (F.col("_run.op") != config.DELETE_OP).cast("int")
-    prev = F.lag(live_now, 1, 0).over(Window.partitionBy("order_id").orderBy("batch_date"))
-    deltas = running.select("batch_date", (live_now - prev).alias("_delta"))
-    change = deltas.groupBy("batch_date").agg(F.sum("_delta").alias("_change"))
-    timeline = dates.join(change, "batch_date", "left").join(upserted, "batch_date", "left")
     cumulative = Window.orderBy("batch_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return timeline.select(
         "batch_date",
-        F.coalesce(F.col("upserted"), F.lit(0)).cast("bigint").alias("upserted"),
-        F.sum(F.coalesce(F.col("_change"), F.lit(0))).over(cumulative).cast("bigint").alias("live_orders"),
+        F.col("upserted").cast("bigint").alias("upserted"),
+        F.sum("_change").over(cumulative).cast("bigint").alias("live_orders"),
     )

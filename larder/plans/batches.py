@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.timestamps import micros_to_timestamp
-from larder.operators import batches
-from larder.operators.enrich import enrich_orders
+from larder.operators import batches, cdc
+from larder.operators.enrich import enrich_orders, with_restaurant
 from larder.plans import inputs
 from larder.sources.storage import run_folder
-from larder.sources.tables import Dimensions
+from larder.sources.tables import RESTAURANTS, Dimensions, read_table, restaurants_dim
 
 SILVER_COLUMNS = (
     "batch_date", "order_id", "customer_id", "customer", "restaurant_id", "restaurant", "category",
@@ -31,26 +31,31 @@ def silver_history(spark: SparkSession, tables_dir: str, path: str | None = None
     """One enriched row per day and order with an upsert event.
 
     Each day is written as its own ``batch_date=...`` directory; a rerun of
-    a day replaces that directory only (dynamic partition overwrite).
+    a day replaces that directory only (dynamic partition overwrite). Rows are
+    gathered by day before the write, large days over several tasks, so that
+    no task leaves a small file in every directory.
     """
     path = path or f"{run_folder(spark, 'silver-backfill')}/silver"
     silver = _silver(spark, tables_dir, _events(spark, tables_dir))
-    silver.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(path)
+    silver.hint("rebalance", "batch_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(path)
     return spark.read.parquet(path).select(*SILVER_COLUMNS)
 
 
+def _last_batch_orders(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``restaurant`` and ``category`` of each order upserted on the last day with a valid event."""
+    events = cdc.flat_events(batches.last_batch_records(inputs.order_records(spark, tables_dir)))
+    latest = cdc.latest_events(cdc.upsert_events(events).select("order_id", *cdc.STATE_ORDER, "restaurant_id"))
+    return with_restaurant(latest, restaurants_dim(read_table(spark, tables_dir, RESTAURANTS)))
+
+
 def gold_last_batch_by_restaurant(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts per restaurant over the last day's silver rows only."""
-    events = _events(spark, tables_dir)
-    last = batches.last_batch(events, _silver(spark, tables_dir, events))
-    return last.groupBy("restaurant").agg(F.count(F.lit(1)).alias("total_orders"))
+    """Orders per restaurant, counted over the last day's upserts only."""
+    return _last_batch_orders(spark, tables_dir).groupBy("restaurant").agg(F.count(F.lit(1)).alias("total_orders"))
 
 
 def gold_last_batch_by_category(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Counts per category over the last day's silver rows only."""
-    events = _events(spark, tables_dir)
-    last = batches.last_batch(events, _silver(spark, tables_dir, events))
-    return last.groupBy("category").agg(F.count(F.lit(1)).alias("total_orders"))
+    """Orders per category, counted over the last day's upserts only."""
+    return _last_batch_orders(spark, tables_dir).groupBy("category").agg(F.count(F.lit(1)).alias("total_orders"))
 
 
 def batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:

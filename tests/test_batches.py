@@ -48,7 +48,7 @@ def test_silver_and_last_batch_gold_match_python(spark, sf001):
     assert set(silver) == set(latest)
     for key, (_, e) in latest.items():
         assert (silver[key].quantity, silver[key].description, silver[key].event_ts_ms) == (e[5], e[6], e[8])
-    last_day = max(day for day, _ in records.values())
+    last_day = max(day for day, value in records.values() if brute.flat_event(value)[1] is not None)
     counts = defaultdict(int)
     for (day, _), (_, e) in latest.items():
         if day == last_day:
