@@ -25,6 +25,12 @@ def micros_to_timestamp(micros: Column | str, whole_seconds: bool = True) -> Col
     return F.when(in_range, F.timestamp_add("MICROSECOND", m, epoch))
 
 
+def millis_to_instant(millis: Column | str) -> Column:
+    """Epoch milliseconds to TIMESTAMP; values outside the years 1 to 9999 become NULL."""
+    m = F.col(millis) if isinstance(millis, str) else millis
+    return F.when(m.between(F.lit(_MIN_MICROS // 1000), F.lit(_MAX_MICROS // 1000)), F.timestamp_millis(m))
+
+
 def timestamp_to_micros(ts: Column | str) -> Column:
     """TIMESTAMP_NTZ to epoch microseconds, from its date and clock fields, without a zone."""
     t = F.col(ts) if isinstance(ts, str) else ts
