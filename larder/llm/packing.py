@@ -62,16 +62,14 @@ def _packed_shard(capacity: int):
     return run
 
 
-def pack_documents(
-    docs: DataFrame, capacity: int = 8192, text: str = "text", source: str = "source", cluster: Column | None = None, with_text: bool = True
-) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: int = 8192, text: str = "text", source: str = "source", cluster: Column | None = None) -> DataFrame:
     """Place all text into bins of ``capacity`` code points (about four to a token).
 
     No bin holds two pieces of one source or of one duplicate cluster (by
     default, equal texts). Texts longer than ``capacity`` are cut into full
     pieces and a rest; nothing is left out. One row per piece: the columns of
-    ``docs`` with the piece as text (without ``with_text``, NULL), ``start``
-    and ``length`` in code points, ``bin_id`` and ``place`` in the bin.
+    ``docs`` with the piece as text, ``start`` and ``length`` in code points,
+    ``bin_id`` and ``place`` in the bin.
 
     A NULL or empty text is one piece of length 0. A NULL source or cluster
     conflicts with nothing. Pieces are dealt to tasks by hash and packed
@@ -94,7 +92,7 @@ def pack_documents(
     cut = rows.select("*", F.explode(F.sequence(F.lit(0), n_pieces - 1)).alias("piece")).select(
         F.pmod(F.xxhash64("row", "cluster", "piece", F.monotonically_increasing_id()), F.lit(shards)).alias("shard"),
         "row",
-        (F.substring("text", start + 1, F.lit(capacity)) if with_text else F.lit(None).cast("string")).alias("text"),
+        F.substring("text", start + 1, F.lit(capacity)).alias("text"),
         "source",
         "cluster",
         start.alias("start"),

@@ -144,9 +144,8 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The place of every piece of every document in training sequences of 8,192 characters."""
-    docs = _table(spark, tables_dir, "documents").select("doc_id", "source", "text")
-    return pack_documents(docs, with_text=False).drop("text")
+    """Every piece of every document, with its text and its place in training sequences of 8,192 characters."""
+    return pack_documents(_table(spark, tables_dir, "documents"))
 
 
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:

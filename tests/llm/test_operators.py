@@ -16,6 +16,7 @@ from larder.llm.mixing import mix_sources
 from larder.llm.near_duplicates import near_duplicate_groups, near_duplicates
 from larder.llm.nearest import nearest_neighbours
 from larder.llm.packing import pack_documents
+from larder.llm.queries import packed_sequences
 from larder.llm.repeated_passages import drop_repeated_passages
 from larder.llm.secrets import find_secrets
 from larder.llm.toxicity import score_toxicity, train_toxicity
@@ -190,6 +191,17 @@ def test_packing_keeps_all_text_and_separates_conflicts(docs):
         assert len(sources) == len(set(sources)) and len({texts[r.doc_id] for r in held}) == len(held)
 
 
+def test_packed_table_holds_all_text_and_columns(spark, docs, tmp_path):
+    docs.write.parquet(str(tmp_path / "documents.parquet"))
+    packed = packed_sequences(spark, str(tmp_path))
+    assert packed.columns == [*docs.columns, "start", "length", "bin_id", "place"]
+    pieces = defaultdict(list)
+    for r in packed.collect():
+        pieces[r.doc_id].append((r.start, r.text))
+        assert r.row == "kept" and r["n.dropped"] * 3 == r.doc_id
+    assert {i: "".join(t for _, t in sorted(p)) for i, p in pieces.items()} == texts_of(docs)
+
+
 def test_mixing_reaches_target_weights(spark):
     rows = spark.range(20000).selectExpr("id doc_id", "case when id % 4 = 0 then 'small' when id % 40 = 1 then null else 'large' end source")
     mixed = mix_sources(rows, weights={"small": 3.0, "large": 1.0})
