@@ -21,6 +21,15 @@ FORMATS = (
     ("hex", r"[0-9a-f]{16,}", 0, 16),
 )
 TOKEN = r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}"
+#: A key can be part of a token, as in a URL path: a run of one encoding that
+#: neither starts nor ends with a plain word, or all that stands between separators.
+PARTS = (
+    *[
+        rf"(?<![A-Za-z0-9])(?![A-Z]?[a-z]{{3,}}(?![A-Za-z0-9]))[A-Za-z0-9{s}]{{20,}}(?![A-Za-z0-9])(?<![+/_-][A-Z]?[a-z]{{3,40}})"
+        for s in ("+/", "_-")
+    ],
+    r"[A-Za-z0-9]{20,}",
+)
 #: Encodings from narrow to wide; a token takes the first that holds all its characters.
 ENCODINGS = (
     ("[0-9a-f]+", "0123456789abcdef"),
@@ -63,6 +72,15 @@ def pattern_spans(text: Column, kind: str, pattern: str, group: int = 0, least:
     return F.when(text.rlike(pattern), spans).otherwise(none)
 
 
+def _with_parts(token: Column) -> Column:
+    """The span of a token and those of its parts that can be keys by themselves."""
+    parts = F.transform(
+        F.concat(*[pattern_spans(token["found"], "random", p) for p in PARTS]),
+        lambda s: s.withField("start", s["start"] + token["start"]).withField("end", s["end"] + token["start"]),
+    )
+    return F.when(token["found"].rlike("[+/_-]"), F.array_distinct(F.concat(F.array(token), parts))).otherwise(F.array(token))
+
+
 def _tail(z: Column) -> Column:
     """Chance that a standard normal value exceeds ``z`` (logistic form, error below 0.0002)."""
     return 1.0 / (1.0 + F.exp(F.least(1.5976 * z + 0.070565992 * z * z * z, F.lit(700.0))))
@@ -130,15 +148,15 @@ def find_secrets(docs: DataFrame, text: str = "text", false_share: float = 0.1)
     """Add ``secrets``: every span that holds a credential, in order of its start.
 
     Each is (kind, start, end, found) with positions in code points, the end
-    excluded. Kinds are those of FORMATS, then ``random`` for tokens that pass
-    the randomness tests and touch no other span. NULL and empty texts have
-    none. The rows of ``docs`` are returned as they are, repeated ones too;
+    excluded. Kinds are those of FORMATS, then ``random`` for tokens, or parts
+    of tokens, that pass the randomness tests and touch no other span; of
+    those that overlap, the longest counts. NULL and empty texts have none. The rows of ``docs`` are returned as they are, repeated ones too;
     an input column named ``secrets`` is replaced.
     """
     source = packed(docs, text=F.coalesce(column(text), F.lit("")))
     body = F.col("text")
     known = F.concat(*[pattern_spans(body, *f) for f in FORMATS])
-    tokens = pattern_spans(body, "random", TOKEN)
+    tokens = F.flatten(F.transform(pattern_spans(body, "random", TOKEN), _with_parts))
     judged = F.transform(
         tokens,
         lambda t: F.struct(t.alias("span"), randomness(t["found"]).alias("chance"), length_band(t["found"]).alias("band")),
@@ -152,11 +170,13 @@ def find_secrets(docs: DataFrame, text: str = "text", false_share: float = 0.1)
     rank = F.create_map(*[F.lit(x) for i, k in enumerate([f[0] for f in FORMATS] + ["random"]) for x in (k, i)])
 
     def merged(found: Column) -> Column:
-        added = F.filter(
-            F.transform(found["passed"], lambda t: t["span"]),
-            lambda s: ~F.exists(found["known"], lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"])),
-        )
-        keyed = F.transform(F.concat(found["known"], added), lambda s: F.struct(s["start"], F.element_at(rank, s["kind"]), s.alias("span")))
+        def add(kept: Column, t: Column) -> Column:
+            s = t["span"]
+            taken = F.exists(kept, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
+            return F.when(taken, kept).otherwise(F.concat(kept, F.array(s)))
+
+        longest = F.array_sort(F.transform(found["passed"], lambda t: F.struct((t["span"]["start"] - t["span"]["end"]).alias("order"), t["span"])))
+        keyed = F.transform(F.aggregate(longest, found["known"], add), lambda s: F.struct(s["start"], F.element_at(rank, s["kind"]), s.alias("span")))
         return F.transform(F.array_sort(keyed), lambda s: s["span"])
 
     spans = _bind(F.struct(known.alias("known"), passed.alias("passed")), merged)

@@ -142,6 +142,25 @@ def test_random_tokens_are_told_from_words(spark):
     assert sum(n for t, n in got if t in ordinary) == 0
 
 
+def test_random_keys_are_found_inside_paths(spark):
+    """Made-up random keys in made-up URLs and names, among URLs of words only."""
+    draw = random.Random(4)
+    plain = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    places = [("https://example.com/reset-password/", plain), ("https://example.com/reset/", plain + "-_"), ("https://example.com/my_site/of-", plain + "+/")]
+    rows = []
+    for place, letters in places:
+        rows += [(place, draw.choice(plain) + "".join(draw.choices(letters, k=38)) + draw.choice(plain)) for _ in range(60)]
+    words = ["the", "string", "nation", "over", "data"]
+    rows += [("https://example.com/the-news/", "-".join(draw.choices(words, k=8))) for _ in range(60)]
+    df = spark.createDataFrame(rows, "place string, key string").withColumn("text", F.concat("place", "key", F.lit(" now")))
+    found = defaultdict(list)
+    for r in find_secrets(df).collect():
+        assert all(r.text[s.start : s.end] == s.found for s in r.secrets)
+        found[r.place].append((any(r.key in s.found for s in r.secrets), len(r.secrets)))
+    assert all(sum(whole for whole, _ in found[place]) >= 50 for place, _ in places)
+    assert sum(n for _, n in found["https://example.com/the-news/"]) == 0
+
+
 def test_neighbours_match_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = draw.normal(size=(600, 16))
