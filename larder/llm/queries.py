@@ -144,8 +144,20 @@ def mixed_sources(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every piece of every document, with its text and its place in training sequences of 8,192 characters."""
-    return pack_documents(_table(spark, tables_dir, "documents"))
+    """Every piece of every document, with its text and its place in training sequences of 8,192 characters.
+
+    No sequence holds two documents of one group of near-duplicates. A
+    document without an id is grouped under a hash of its text.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    text = F.coalesce("text", F.lit(""))
+    groups = near_duplicate_groups(docs.select(F.coalesce("doc_id", F.xxhash64(text)).alias("doc_id"), text.alias("text")))
+    path = f"{run_folder(spark, 'packing')}/groups"
+    groups.select("text_key", "component_id").write.parquet(path)
+    # Equal texts without words have no group in common, so the text decides.
+    clusters = spark.read.parquet(path).groupBy("text_key").agg(F.min("component_id").alias("cluster"))
+    grouped = docs.join(clusters, F.xxhash64(text) == F.col("text_key"), "left")
+    return pack_documents(grouped, cluster=F.col("cluster")).drop("text_key", "cluster")
 
 
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:

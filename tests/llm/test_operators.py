@@ -221,6 +221,18 @@ def test_packed_table_holds_all_text_and_columns(spark, docs, tmp_path):
     assert {i: "".join(t for _, t in sorted(p)) for i, p in pieces.items()} == texts_of(docs)
 
 
+def test_packed_table_separates_near_copies(spark, tmp_path):
+    """Invented near copies from different sources or none, some without an id, and blank texts."""
+    words = [f"w{i}" for i in range(200)]
+    near = [" ".join([*words[:-1], f"end{i}"]) for i in range(12)]
+    rows = [(None if i % 4 == 3 else i, t, f"s{i}" if i % 2 else None) for i, t in enumerate(near)] + [(20, " ", None), (21, " ", None)]
+    spark.createDataFrame(rows, "doc_id long, text string, source string").write.parquet(str(tmp_path / "documents.parquet"))
+    got = packed_sequences(spark, str(tmp_path)).collect()
+    assert sorted(r.text for r in got) == sorted(t for _, t, _ in rows)
+    assert len({r.bin_id for r in got if r.text != " "}) == len(near)
+    assert len({r.bin_id for r in got if r.text == " "}) == 2
+
+
 def test_mixing_reaches_target_weights(spark):
     rows = spark.range(20000).selectExpr("id doc_id", "case when id % 4 = 0 then 'small' when id % 40 = 1 then null else 'large' end source")
     mixed = mix_sources(rows, weights={"small": 3.0, "large": 1.0})
