@@ -11,6 +11,7 @@ from larder.llm.mixing import mix_sources
 from larder.llm.near_duplicates import near_duplicate_groups
 from larder.llm.nearest import nearest_neighbours
 from larder.llm.packing import pack_documents
+from larder.llm.phrase_index import contamination
 from larder.llm.repeated_passages import drop_repeated_passages
 from larder.llm.secrets import FORMATS, find_secrets
 from larder.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity
@@ -176,3 +177,16 @@ def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
         "record_type",
         F.when(F.col("refers_to").isNotNull(), page("refers_to")).alias("refers_to"),
     )
+
+
+def benchmark_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document stand in phrases of benchmark items, and in which items'."""
+    found = contamination(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"))
+    return found.select(
+        F.col("id").alias("doc_id"),
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )

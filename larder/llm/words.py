@@ -22,6 +22,8 @@ _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _NOT_LETTER = np.ones(256, dtype=bool)
 _NOT_LETTER[np.r_[65:91, 97:123, 128:256]] = False
+_NOT_LETTER_OR_DIGIT = _NOT_LETTER.copy()
+_NOT_LETTER_OR_DIGIT[48:58] = False
 _FOLD = np.arange(256)
 _FOLD[65:91] += 32  # A-Z to a-z
 
@@ -93,12 +95,12 @@ class Words:
 
 
 def words_of(
-    texts: pa.Array, fold_case: bool = False, block_bytes: int = BLOCK_BYTES, letters: bool = False, beginnings: tuple[int, ...] = ()
+    texts: pa.Array, fold_case: bool = False, block_bytes: int = BLOCK_BYTES, letters: bool = False, digits: bool = False, beginnings: tuple[int, ...] = ()
 ) -> Iterator[Words]:
     """Hash the words of ``texts`` block by block; null texts have no words.
 
     With ``letters``, words are runs of letters (A-Z, a-z and all characters
-    beyond ASCII). ``beginnings`` asks for hashes of word beginnings too.
+    beyond ASCII), with ``digits`` of letters and 0-9. ``beginnings`` asks for hashes of word beginnings too.
     """
     texts = texts.cast(pa.large_string())
     if texts.null_count:
@@ -108,11 +110,12 @@ def words_of(
     offsets = np.frombuffer(buffers[1], dtype=np.int64)[texts.offset : texts.offset + n + 1] if n else np.zeros(1, dtype=np.int64)
     data = np.frombuffer(buffers[2], dtype=np.uint8) if n and buffers[2] else np.zeros(0, dtype=np.uint8)
     value = _BYTE_VALUE[_FOLD] if fold_case else _BYTE_VALUE
+    gaps = _NOT_LETTER_OR_DIGIT if digits else _NOT_LETTER if letters else _SPACE
     first = 0
     while first < n:
         last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + block_bytes, side="right")) - 1)
         last = min(last, n)
-        yield _block(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], first, last, value, _NOT_LETTER if letters else _SPACE, beginnings)
+        yield _block(data[offsets[first] : offsets[last]], offsets[first : last + 1] - offsets[first], first, last, value, gaps, beginnings)
         first = last
 
 
