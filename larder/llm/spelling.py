@@ -101,7 +101,8 @@ def one_edit_pairs(words: DataFrame) -> DataFrame:
             break
         level += 1
         here = F.filter("edges", lambda e: e["letter"] == _letter("path", at))
-        moved = waiting.join(paths, ["word", "back"]).join(nodes, "node").select("word", "back", (at + 1).alias("at"), F.xxhash64(_rest(at + 1)).alias("rest"), F.explode(here).alias("edge"))
+        walked = waiting.join(paths, ["word", "back"]).join(nodes, "node").select("word", "back", "at", "path", F.explode(here).alias("edge"))
+        moved = walked.select("word", "back", "edge", (at + 1).alias("at"), F.xxhash64(_rest(at + 1)).alias("rest"))
         _moved(moved).write.parquet(f"{folder}/states/round={level}")
 
     found = spark.read.parquet(f"{folder}/states").filter("other is not null").select("word", "other").distinct()
