@@ -9,6 +9,12 @@ parameters.
 TOPIC_PREFIX = "kitchen"
 ORDERS_TOPIC = "kitchen.public.orders"
 
+
+def table_topic(table: str) -> str:
+    """The topic that carries the changes of an operational table."""
+    return f"{TOPIC_PREFIX}.public.{table}"
+
+
 # Change operations. Short and long names both mean an upsert; only the short
 # delete name removes an order. Comparison is exact and case-sensitive.
 UPSERT_OPS = ("c", "u", "r", "create", "update", "read")

@@ -61,6 +61,12 @@ SOURCE_SCHEMA = T.StructType(
 )
 
 
+def image_schema(table: T.StructType) -> T.StructType:
+    """Row image of a table as carried in its messages: decimals are text, times epoch microseconds."""
+    on_the_wire = {T.DecimalType: T.StringType(), T.TimestampNTZType: T.LongType()}
+    return T.StructType([T.StructField(f.name, on_the_wire.get(type(f.dataType), f.dataType)) for f in table])
+
+
 # The same image for row values of any 64-bit quantity.
 WIDE_ORDER_IMAGE_SCHEMA = T.StructType(
     [T.StructField(f.name, T.LongType() if f.name == "quantity" else f.dataType) for f in ORDER_IMAGE_SCHEMA.fields]

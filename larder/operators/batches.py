@@ -37,6 +37,7 @@ def silver_rows(events: DataFrame) -> DataFrame:
         *[F.col("_l")[c].alias(c) for c in cdc.IMAGE_COLUMNS],
         F.col("_l.created_us").alias("created_us"),
         F.col("_l.event_ts_ms").alias("event_ts_ms"),
+        F.col("_l.lsn").alias("lsn"),
     )
 
 

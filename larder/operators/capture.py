@@ -1,35 +1,43 @@
-"""Producing change messages from table versions.
+"""Producing change messages from tables and their versions.
 
 ``snapshot_messages`` emits one read event per existing row, as a connector
 does on its initial snapshot; ``capture_changes`` compares two versions of a
-table and emits the net insert, update and delete per key.
+table and emits the net insert, update and delete per key; ``change_messages``
+encodes these. All three take any table with an ``id``: the row images follow
+the table's own columns.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from larder import config
+from larder.functions.messages import image_schema
 from larder.functions.timestamps import timestamp_to_micros
 
-IMAGE_FIELDS = ("id", "customer_id", "restaurant_id", "menu_item_id", "quantity", "description")
 
+def wire_image(schema: T.StructType, value) -> F.Column:
+    """The wire image of a row: times as epoch microseconds, decimals as text with their scale.
 
-def order_image(prefix: str = "") -> F.Column:
-    """The wire image of an order row: created_at as epoch microseconds."""
-    return F.struct(
-        *[F.col(prefix + c).alias(c) for c in IMAGE_FIELDS],
-        timestamp_to_micros(F.col(prefix + "created_at")).alias("created_at"),
-    )
+    ``value`` gives the column of each field name.
+    """
+
+    def encoded(field: T.StructField) -> F.Column:
+        if isinstance(field.dataType, T.TimestampNTZType):
+            return timestamp_to_micros(value(field.name))
+        return value(field.name).cast("string") if isinstance(field.dataType, T.DecimalType) else value(field.name)
 
+    return F.struct(*[encoded(f).alias(f.name) for f in schema])
 
-def _message(op: F.Column, before: F.Column, after: F.Column, key: F.Column, lsn: F.Column, ts_ms: F.Column, snapshot: str) -> list:
+
+def _message(table: str, op: F.Column, before: F.Column, after: F.Column, key: F.Column, lsn: F.Column, ts_ms: F.Column, snapshot: str) -> list:
     source = F.struct(
         F.lit(config.TOPIC_PREFIX).alias("name"),
         F.lit(snapshot).alias("snapshot"),
         F.lit("public").alias("schema"),
-        F.lit("orders").alias("table"),
+        F.lit(table).alias("table"),
         lsn.cast("bigint").alias("lsn"),
         ts_ms.cast("bigint").alias("ts_ms"),
     )
@@ -38,21 +46,14 @@ def _message(op: F.Column, before: F.Column, after: F.Column, key: F.Column, lsn
     return [
         F.to_json(F.struct(key.alias("id"))).cast("binary").alias("key"),
         F.to_json(payload, opts).cast("binary").alias("value"),
-        F.lit(config.ORDERS_TOPIC).alias("topic"),
+        F.lit(config.table_topic(table)).alias("topic"),
     ]
 
 
-def snapshot_messages(orders: DataFrame, lsn: int = 0, ts_ms: int = 0) -> DataFrame:
-    """One ``op='r'`` message per orders row: ``key, value, topic`` (UTF-8 JSON)."""
-    after = order_image()
-    before = F.lit(None).cast(WIRE_IMAGE_DDL)
-    return orders.select(*_message(F.lit("r"), before, after, F.col("id"), F.lit(lsn), F.lit(ts_ms), "true"))
-
-
-WIRE_IMAGE_DDL = (
-    "struct<id:bigint,customer_id:bigint,restaurant_id:bigint,menu_item_id:bigint,"
-    "quantity:bigint,description:string,created_at:bigint>"
-)
+def snapshot_messages(rows: DataFrame, table: str = "orders", lsn: int = 0, ts_ms: int = 0) -> DataFrame:
+    """One ``op='r'`` message per row of a table: ``key, value, topic`` (UTF-8 JSON)."""
+    before = F.lit(None).cast(image_schema(rows.schema))
+    return rows.select(*_message(table, F.lit("r"), before, wire_image(rows.schema, F.col), F.col("id"), F.lit(lsn), F.lit(ts_ms), "true"))
 
 
 def capture_changes(old: DataFrame, new: DataFrame, key: str = "id") -> DataFrame:
@@ -85,15 +86,21 @@ def capture_changes(old: DataFrame, new: DataFrame, key: str = "id") -> DataFram
     ).filter(F.col("op").isNotNull())
 
 
-def change_messages(changes: DataFrame, lsn_start: int = 1, ts_ms: int = 0) -> DataFrame:
+def change_messages(changes: DataFrame, table: str = "orders", lsn_start: int = 1, ts_ms: int = 0) -> DataFrame:
     """Change rows from ``capture_changes`` as ``key, value, topic`` messages.
 
-    The row images travel with created_at as epoch microseconds. All rows
-    share one log position, as changes committed together do.
+    All rows share one log position, as changes committed together do.
     """
-    def wire(c: str) -> F.Column:
-        s = F.col(c)
-        image = F.struct(*[s[f].alias(f) for f in IMAGE_FIELDS], timestamp_to_micros(s["created_at"]).alias("created_at"))
-        return F.when(s.isNotNull(), image)
 
-    return changes.select(*_message(F.col("op"), wire("before"), wire("after"), F.col("order_id"), F.lit(lsn_start), F.lit(ts_ms), "false"))
+    def wire(side: str) -> F.Column:
+        row = F.col(side)
+        return F.when(row.isNotNull(), wire_image(changes.schema[side].dataType, lambda name: row[name]))
+
+    return changes.select(*_message(table, F.col("op"), wire("before"), wire("after"), F.col("order_id"), F.lit(lsn_start), F.lit(ts_ms), "false"))
+
+
+def tombstones(changes: DataFrame, table: str = "orders") -> DataFrame:
+    """For each delete in ``changes``, the message without a value that lets the broker forget its key."""
+    deleted = changes.filter(F.col("op") == config.DELETE_OP)
+    key = F.to_json(F.struct(F.col("order_id").alias("id"))).cast("binary")
+    return deleted.select(key.alias("key"), F.lit(None).cast("binary").alias("value"), F.lit(config.table_topic(table)).alias("topic"))

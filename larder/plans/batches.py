@@ -6,11 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from larder.functions.timestamps import micros_to_timestamp
-from larder.operators import batches, cdc
+from larder.operators import batches, cdc, history
 from larder.operators.enrich import enrich_orders, with_restaurant
 from larder.plans import inputs
 from larder.sources.storage import run_folder
-from larder.sources.tables import RESTAURANTS, Dimensions, read_table, restaurants_dim
+from larder.sources.tables import (
+    CUSTOMERS,
+    MENU_ITEMS,
+    OPERATIONAL_NAMES,
+    RESTAURANTS,
+    Dimensions,
+    read_changes,
+    read_table,
+    restaurants_dim,
+)
 
 SILVER_COLUMNS = (
     "batch_date", "order_id", "customer_id", "customer", "restaurant_id", "restaurant", "category",
@@ -18,27 +27,57 @@ SILVER_COLUMNS = (
 )
 
 
+#: Extract, the order column that refers to it, and the columns it gives to an order.
+NAMED_BY = (
+    (CUSTOMERS, "customer_id", {"name": "customer"}),
+    (RESTAURANTS, "restaurant_id", {"name": "restaurant", "category": "category"}),
+    (MENU_ITEMS, "menu_item_id", {"name": "menu_item"}),
+)
+
+
 def _events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return batches.dated_events(inputs.order_records(spark, tables_dir))
 
 
-def _silver(spark: SparkSession, tables_dir: str, events: DataFrame) -> DataFrame:
-    rows = batches.silver_rows(events).withColumn("created_at", micros_to_timestamp("created_us"))
-    return enrich_orders(rows, Dimensions.read(spark, tables_dir)).select(*SILVER_COLUMNS)
+def _silver_rows(events: DataFrame) -> DataFrame:
+    return batches.silver_rows(events).withColumn("created_at", micros_to_timestamp("created_us"))
 
 
-def silver_history(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
-    """One enriched row per day and order with an upsert event.
+def _stored_by_day(silver: DataFrame, path: str) -> DataFrame:
+    """Write each day as its own ``batch_date=...`` directory, and read all back.
 
-    Each day is written as its own ``batch_date=...`` directory; a rerun of
-    a day replaces that directory only (dynamic partition overwrite). Rows are
-    gathered by day before the write, large days over several tasks, so that
-    no task leaves a small file in every directory.
+    A rerun of a day replaces that directory only (dynamic partition
+    overwrite). Rows are gathered by day before the write, large days over
+    several tasks, so that no task leaves a small file in every directory.
     """
-    path = path or f"{run_folder(spark, 'silver-backfill')}/silver"
-    silver = _silver(spark, tables_dir, _events(spark, tables_dir))
+    silver = silver.select(*SILVER_COLUMNS)
     silver.hint("rebalance", "batch_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(path)
-    return spark.read.parquet(path).select(*SILVER_COLUMNS)
+    # With the schema given, a topic without upserts gives an empty table.
+    return silver.sparkSession.read.schema(silver.schema).parquet(path).select(*SILVER_COLUMNS)
+
+
+def silver_history(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """One enriched row per day and order with an upsert event."""
+    rows = _silver_rows(_events(spark, tables_dir))
+    return _stored_by_day(enrich_orders(rows, Dimensions.read(spark, tables_dir)), path or f"{run_folder(spark, 'silver-backfill')}/silver")
+
+
+def silver_names_as_of(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """The silver history with customer, restaurant and dish named as at the time of the order event.
+
+    The versions of each dimension, with start and end of validity, are stored
+    under ``<path>/versions`` and the history under ``<path>/silver``.
+    """
+    path = path or run_folder(spark, "silver-as-of")
+    changes = read_changes(spark, tables_dir)
+    rows = _silver_rows(_events(spark, tables_dir))
+    for name, key, columns in NAMED_BY:
+        table = OPERATIONAL_NAMES[name]
+        versions = history.row_versions(read_table(spark, tables_dir, name), changes, table, list(columns))
+        versions.write.parquet(f"{path}/versions/{table}")
+        stored = spark.read.parquet(f"{path}/versions/{table}")
+        rows = history.as_of(rows, stored.withColumnsRenamed(columns), key)
+    return _stored_by_day(rows, f"{path}/silver")
 
 
 def _last_batch_orders(spark: SparkSession, tables_dir: str) -> DataFrame:

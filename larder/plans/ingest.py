@@ -10,10 +10,12 @@ from larder.operators import capture, cdc, ingest
 from larder.operators.enrich import order_details as details
 from larder.operators.ranking import with_position
 from larder.sources import sinks
+from larder.sources.orders_table import OrdersTable
 from larder.sources.storage import run_folder
 from larder.sources.tables import (
     CUSTOMERS,
     MENU_ITEMS,
+    OPERATIONAL_NAMES,
     ORDERS,
     REQUESTS,
     RESTAURANTS,
@@ -23,9 +25,6 @@ from larder.sources.tables import (
     read_table,
 )
 
-# Operational table name of each extract.
-OPERATIONAL_NAMES = {CUSTOMERS: "customers", RESTAURANTS: "restaurants", MENU_ITEMS: "menu_items", ORDERS: "orders"}
-
 
 def _extracts(spark: SparkSession, tables_dir: str) -> dict:
     return {name: read_table(spark, tables_dir, name) for name in (CUSTOMERS, RESTAURANTS, MENU_ITEMS, ORDERS)}
@@ -55,13 +54,8 @@ def assign_order_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ided.select("request_id", "order_id")
 
 
-def bulk_insert(spark: SparkSession, requests: DataFrame, orders: DataFrame, dims: Dimensions) -> DataFrame:
-    """Validate requests against the API rules and the parent tables.
-
-    Returns one row per request: request_id, status, order_id, errors, plus
-    the typed order columns of accepted rows. Accepted rows get ids above the
-    orders table's high-water mark in order of (received_at, request_id).
-    """
+def checked_requests(requests: DataFrame, dims: Dimensions) -> DataFrame:
+    """Parsed requests with all reasons against inserting them in ``errors``: API rules, then missing parents."""
     parsed = ingest.parsed_requests(requests)
     checks = []
     for column, dim, dim_key in (
@@ -75,37 +69,24 @@ def bulk_insert(spark: SparkSession, requests: DataFrame, orders: DataFrame, dim
             F.when((F.size("errors") == 0) & F.col(f"_has_{column}").isNull(), F.lit(f"{column}:no_parent"))
         )
     all_errors = F.array_sort(F.array_union(F.col("errors"), F.array_compact(F.array(*checks))))
-    checked = parsed.withColumn("errors", all_errors).drop(*[c for c in parsed.columns if c.startswith("_has_")])
-    accepted = checked.filter(F.size("errors") == 0)
-    start = ingest.id_high_water_mark(orders)
-    ided = ingest.assign_ids(accepted.select("request_id", "received_at"), start, [F.asc("received_at"), F.asc("request_id")])
-    result = checked.join(ided.select("request_id", "order_id"), "request_id", "left")
-    return result.withColumn("status", F.when(F.size("errors") == 0, F.lit("inserted")).otherwise(F.lit("rejected")))
-
-
-def inserted_rows(result: DataFrame) -> DataFrame:
-    """Accepted requests as orders rows (created_at is the request time, no zone)."""
-    return result.filter(F.col("status") == "inserted").select(
-        F.col("order_id").alias("id"),
-        "customer_id",
-        "restaurant_id",
-        "menu_item_id",
-        "quantity",
-        "description",
-        ingest.utc_wall_clock("received_at").alias("created_at"),
-    )
+    return parsed.withColumn("errors", all_errors).drop(*[c for c in parsed.columns if c.startswith("_has_")])
+
+
+def store_checked(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+    """Check all logged requests once and keep the result for the loads that follow."""
+    checked_requests(read_table(spark, tables_dir, REQUESTS), Dimensions.read(spark, tables_dir)).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def orders_bulk_insert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Validate, reject with reasons, assign ids and append accepted orders."""
-    orders = read_table(spark, tables_dir, ORDERS)
-    result = bulk_insert(spark, read_table(spark, tables_dir, REQUESTS), orders, Dimensions.read(spark, tables_dir))
+    """Validate, reject with reasons, assign ids and append accepted orders to the orders table."""
     root = run_folder(spark, "orders-bulk-insert")
-    result.write.parquet(f"{root}/requests")
-    stored = spark.read.parquet(f"{root}/requests")
-    sinks.append_table(inserted_rows(stored), f"{root}/orders_appended")
-    stored.filter(F.col("status") == "rejected").select("request_id", "errors").write.parquet(f"{root}/rejected")
-    return stored.select("request_id", "status", "order_id", "errors")
+    table = OrdersTable(spark, f"{root}/orders")
+    table.seed(read_table(spark, tables_dir, ORDERS))
+    checked = store_checked(spark, tables_dir, f"{root}/checked")
+    inserted = table.load(checked, 1).select("request_id", F.col("id").alias("order_id"))
+    status = F.when(F.size("errors") == 0, F.lit("inserted")).otherwise(F.lit("rejected"))
+    return checked.join(inserted, "request_id", "left").select("request_id", status.alias("status"), "order_id", "errors")
 
 
 def insert_then_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -114,14 +95,12 @@ def insert_then_capture(spark: SparkSession, tables_dir: str) -> DataFrame:
     The returned rows flatten the emitted messages parsed back by the same
     reader the stream uses.
     """
-    orders = read_table(spark, tables_dir, ORDERS)
-    result = bulk_insert(spark, read_table(spark, tables_dir, REQUESTS), orders, Dimensions.read(spark, tables_dir))
     root = run_folder(spark, "insert-then-capture")
-    result.write.parquet(f"{root}/requests")
-    inserted = inserted_rows(spark.read.parquet(f"{root}/requests"))
-    sinks.append_table(inserted, f"{root}/orders_appended")
-    new_version = orders.unionByName(spark.read.parquet(f"{root}/orders_appended"))
-    messages = capture.change_messages(capture.capture_changes(orders, new_version))
+    orders = read_table(spark, tables_dir, ORDERS)
+    table = OrdersTable(spark, f"{root}/orders")
+    table.seed(orders)
+    table.load(store_checked(spark, tables_dir, f"{root}/checked"), 1)
+    messages = capture.change_messages(capture.capture_changes(orders, table.rows().select(*orders.columns)))
     messages.write.parquet(f"{root}/messages")
     parsed = cdc.flat_events(spark.read.parquet(f"{root}/messages"), keep=(), schema=WIDE_ORDER_IMAGE_SCHEMA)
     return parsed.select("order_id", "op", "quantity", "description")

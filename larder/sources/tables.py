@@ -70,6 +70,9 @@ CHANGES = "order_changes"
 REQUESTS = "order_requests"
 SEARCHES = "searches"
 
+# The operational table that each extract was taken from.
+OPERATIONAL_NAMES = {CUSTOMERS: "customers", RESTAURANTS: "restaurants", MENU_ITEMS: "menu_items", ORDERS: "orders"}
+
 SCHEMAS = {
     CUSTOMERS: CUSTOMERS_SCHEMA,
     RESTAURANTS: RESTAURANTS_SCHEMA,
