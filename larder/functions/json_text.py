@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OBJECT_START = r"^[ \t\n\r]*\{"
+OBJECT_START = r"^[ \t\n\r]*\{"
 
 
 def is_json(text: Column) -> Column:
@@ -23,4 +23,4 @@ def is_json(text: Column) -> Column:
 
 def is_json_object(text: Column) -> Column:
     """True when the whole text is one JSON object; repeated keys are allowed."""
-    return F.coalesce(text.rlike(_OBJECT_START), F.lit(False)) & is_json(text)
+    return F.coalesce(text.rlike(OBJECT_START), F.lit(False)) & is_json(text)

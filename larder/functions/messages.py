@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from larder.functions.json_text import is_json_object
+from larder.functions.json_text import OBJECT_START
 
 # Broker record layout (the columns Spark's Kafka source produces).
 BROKER_RECORD_SCHEMA = T.StructType(
@@ -117,9 +117,15 @@ def parse_envelope(value: Column | str = "value", image: T.StructType = ORDER_IM
     """
     v = F.col(value) if isinstance(value, str) else value
     text = v.cast("string")
-    parsed = F.from_json(text, _message_schema(image))
+    # Spark's parser stops after the first whole value. As the first of two array
+    # elements, the text must end where it should for the second to be found.
+    # That carries the text's length, so a message can't supply it by chance.
+    size = F.octet_length(text)
+    elements = F.from_json(F.concat(F.lit("["), text, F.lit(',{"_size":'), size, F.lit("}]")), T.ArrayType(_message_schema(image).add("_size", "integer")))
+    parsed = F.get(elements, F.lit(0))
+    whole = (F.size(elements) == 2) & (F.get(elements, F.lit(1))["_size"] == size)
     payload_fields = payload_schema(image).fieldNames()
-    readable = F.coalesce(F.is_valid_utf8(text), F.lit(False)) & is_json_object(text)
+    readable = F.coalesce(F.is_valid_utf8(text) & text.rlike(OBJECT_START) & whole, F.lit(False))
     wrapped = parsed["payload"].isNotNull()
     bare = F.struct(*[parsed[name].alias(name) for name in payload_fields])
     payload = F.when(readable, F.when(wrapped, parsed["payload"]).otherwise(bare))

@@ -207,17 +207,19 @@ def unreadable_reason(text: F.Column, utf8: F.Column, env: F.Column) -> F.Column
     """Why a non-NULL message value cannot be read as a change message, else NULL.
 
     Reasons, first that applies: ``not_utf8``, ``not_json``, ``not_object``,
-    ``no_op`` (its payload, or the object itself, has no op). Readable
-    messages with an op take the first branch, so the strict JSON check only
-    runs for the rare remaining rows.
+    ``no_op`` (its payload, or the object itself, has no text as op). Readable
+    messages with a known op take the first branch, so the strict checks only
+    run for the rare remaining rows.
     """
+    ops = F.from_json(text, "op variant, payload struct<op: variant>")
+    op = F.when(env["wrapped"], ops["payload"]["op"]).otherwise(ops["op"])
     return (
         F.when(text.isNull(), F.lit(None).cast("string"))
         .when(~utf8, F.lit("not_utf8"))
-        .when(env["readable"] & env["payload"]["op"].isNotNull(), F.lit(None).cast("string"))
+        .when(env["readable"] & env["payload"]["op"].isin(*config.STATE_OPS), F.lit(None).cast("string"))
         .when(~is_json(text), F.lit("not_json"))
         .when(~text.rlike(r"^[ \t\n\r]*\{"), F.lit("not_object"))
-        .when(env["payload"]["op"].isNull(), F.lit("no_op"))
+        .when(~F.coalesce(F.schema_of_variant(op) == "STRING", F.lit(False)), F.lit("no_op"))
     )
 
 
