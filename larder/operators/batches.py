@@ -85,3 +85,47 @@ def batch_metrics(events: DataFrame) -> DataFrame:
         F.col("upserted").cast("bigint").alias("upserted"),
         F.sum("_change").over(cumulative).cast("bigint").alias("live_orders"),
     )
+
+
+def gold_changes(events: DataFrame, restaurants: DataFrame) -> DataFrame:
+    """What each restaurant and category gained and lost per batch date, and its new total.
+
+    ``events`` have a ``batch_date``; ``restaurants`` name each ``restaurant_id``
+    with ``restaurant`` and ``category``. An order counts for the names of its
+    restaurant while it is live. Only orders whose counting changed reach the
+    sums: ``batch_date, level, name, gained, lost, total_orders``, with NULL as a
+    name of its own. Copies of records change nothing.
+    """
+    state = F.col("order_id").isNotNull() & F.col("op").isin(*config.STATE_OPS)
+    per_day = events.filter(state).groupBy("order_id", "batch_date").agg(F.max(F.struct("lsn", "offset", "partition", "op", "restaurant_id")).alias("last"))
+    by_date = Window.partitionBy("order_id").orderBy("batch_date")
+    latest = F.max("last").over(by_date.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    counted = F.when(latest["op"] != config.DELETE_OP, F.struct(latest["restaurant_id"].alias("id")))
+    moves = (
+        per_day.select("batch_date", "order_id", counted.alias("after"))
+        .withColumn("before", F.lag("after").over(by_date))
+        .filter(~F.col("after").eqNullSafe(F.col("before")))
+    )
+    for side in ("before", "after"):
+        names = restaurants.select(F.col("restaurant_id").alias(f"{side}_id"), F.struct("restaurant", "category").alias(f"{side}_names"))
+        moves = moves.join(names, F.col(f"{side}.id") == F.col(f"{side}_id"), "left")
+
+    def level(name: str):
+        sides = [F.when(F.col(side).isNotNull(), F.struct(F.col(f"{side}_names.{name}").alias("name"))).alias(side) for side in ("before", "after")]
+        return F.struct(F.lit(name).alias("level"), *sides)
+
+    renamed = moves.select("batch_date", F.inline(F.array(level("restaurant"), level("category")))).filter(~F.col("before").eqNullSafe(F.col("after")))
+    signed = [F.when(F.col(side).isNotNull(), F.struct(F.col(f"{side}.name").alias("name"), F.lit(up).alias("up"))) for side, up in (("before", 0), ("after", 1))]
+    counts = (
+        renamed.select("batch_date", "level", F.inline(F.array_compact(F.array(*signed))))
+        .groupBy("batch_date", "level", "name")
+        .agg(F.sum("up").alias("gained"), F.sum(1 - F.col("up")).alias("lost"))
+    )
+    so_far = Window.partitionBy("level", "name").orderBy("batch_date").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return counts.withColumn("total_orders", F.sum(F.col("gained") - F.col("lost")).over(so_far))
+
+
+def gold_totals(changes: DataFrame, level: str) -> DataFrame:
+    """The gold table of one level (``restaurant`` or ``category``) as the last of ``gold_changes`` leave it."""
+    latest = changes.filter(F.col("level") == level).groupBy("name").agg(F.max_by("total_orders", "batch_date").alias("total_orders"))
+    return latest.filter("total_orders > 0").withColumnRenamed("name", level)

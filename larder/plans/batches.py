@@ -100,3 +100,17 @@ def gold_last_batch_by_category(spark: SparkSession, tables_dir: str) -> DataFra
 def batch_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per day: orders upserted and live orders afterwards."""
     return batches.batch_metrics(_events(spark, tables_dir))
+
+
+def gold_changes_by_day(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
+    """Live orders that each restaurant and category gained and lost per day, and its new total.
+
+    Days are stored apart under ``path``, so running one again replaces it. The
+    gold tables as of any day are the last total of each name up to then
+    (``operators.batches.gold_totals``), without counting the orders again.
+    """
+    path = path or f"{run_folder(spark, 'gold-changes')}/changes"
+    restaurants = restaurants_dim(read_table(spark, tables_dir, RESTAURANTS))
+    changes = batches.gold_changes(_events(spark, tables_dir), restaurants)
+    changes.hint("rebalance", "batch_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(path)
+    return spark.read.schema(changes.schema).parquet(path).select(*changes.columns)

@@ -1,11 +1,13 @@
 """Daily backfill jobs and compaction against Python over the landed topic."""
 
 import datetime
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
-from larder.plans import batches, changes, serving
+from larder.operators import batches as daily
+from larder.plans import batches, changes, dashboard, serving
+from larder.sources.tables import read_table
 from tests import brute
 
 
@@ -121,3 +123,24 @@ def test_serving_upsert_matches_python(spark, sf001):
             assert (row.customer_id, row.quantity, row.description, row.created_at) == (
                 export[oid].customer_id, export[oid].quantity, export[oid].description, export[oid].created_at,
             )
+
+
+def test_gold_changes_add_up_to_the_gold_tables(spark, sf001):
+    """Differences per day against full recounts in Python after every day."""
+    changed = batches.gold_changes_by_day(spark, sf001)
+    for level, job in (("restaurant", dashboard.gold_by_restaurant), ("category", dashboard.gold_by_category)):
+        got = {r[level]: r.total_orders for r in daily.gold_totals(changed, level).collect()}
+        assert got == {r[level]: r.total_orders for r in job(spark, sf001).collect()}
+    names = {r.id: r.name for r in read_table(spark, sf001, "eateries").collect()}
+    by_day, so_far, before, want = defaultdict(list), [], {}, {}
+    for (p, o), (day, value) in _records(spark, sf001).items():
+        by_day[day].append((p, o, value))
+    for day in sorted(by_day):
+        so_far.extend(by_day[day])
+        after = {i: names.get(e[3]) for i, e in brute.live_state(so_far).items()}
+        moved = [i for i in before.keys() | after.keys() if i not in before or i not in after or before[i] != after[i]]
+        gained, lost = Counter(after[i] for i in moved if i in after), Counter(before[i] for i in moved if i in before)
+        total = Counter(after.values())
+        want |= {(day, name): (gained[name], lost[name], total[name]) for name in gained.keys() | lost.keys()}
+        before = after
+    assert {(r.batch_date, r.name): (r.gained, r.lost, r.total_orders) for r in changed.filter("level = 'restaurant'").collect()} == want
