@@ -19,10 +19,12 @@ from pyspark.sql import functions as F
 
 from larder.llm.rows import column, packed, unpacked
 from larder.llm.words import words_of
+from larder.sources.storage import run_folder
 
 SLOT_BITS = 22
 #: Beginnings of words, in bytes, let inflected forms share what was learnt.
 BEGINNINGS = (4, 5, 6, 7, 8)
+SAMPLE_SCHEMA = "toxic boolean, slots array<int>"
 
 
 @dataclass(frozen=True)
@@ -52,6 +54,31 @@ def _feature_lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
             yield pa.RecordBatch.from_arrays([batch.column("toxic").slice(first, last - first), lists], names=["toxic", "slots"])
 
 
+def _slot_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """In how many toxic and other texts each slot occurs, per batch."""
+    for batch in batches:
+        toxic, lists = batch.column("toxic").to_numpy(zero_copy_only=False), batch.column("slots")
+        of_toxic = np.repeat(toxic, np.diff(lists.offsets.to_numpy()))
+        slots, at = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+        counts = [np.bincount(at[which], minlength=len(slots)) for which in (of_toxic, ~of_toxic)]
+        yield pa.RecordBatch.from_arrays([pa.array(slots), *map(pa.array, counts)], names=["slot", "in_toxic", "in_other"])
+
+
+def _only(useful: np.ndarray):
+    """Keep the slots in ``useful``, as places in that array."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lists = batch.column("slots")
+            slots = lists.flatten().to_numpy()
+            at = np.minimum(np.searchsorted(useful, slots), len(useful) - 1)
+            kept = useful[at] == slots
+            ends = np.append(0, np.cumsum(kept))[lists.offsets.to_numpy() - lists.offsets[0].as_py()]
+            yield pa.RecordBatch.from_arrays([batch.column("toxic"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(at[kept], pa.int32()))], names=["toxic", "slots"])
+
+    return run
+
+
 def train_toxicity(
     docs: DataFrame,
     toxic_ids: DataFrame,
@@ -65,8 +92,9 @@ def train_toxicity(
 
     ``prior`` is the share of toxic texts among all. At most ``max_toxic`` and
     ``max_unlabelled`` documents, those with the smallest hashed ids, are
-    used, so what reaches the driver is bounded: some 1,000 four-byte
-    features for each. Without any toxic example every score is the prior.
+    used. Their features are counted by the tasks, and only those that toxic
+    texts favour reach the driver. Without any toxic example every score is
+    the prior.
     """
 
     def sample(ids: DataFrame, most: int, toxic: bool) -> DataFrame:
@@ -76,28 +104,32 @@ def train_toxicity(
     chosen = sample(toxic_ids, max_toxic, True).unionByName(sample(docs.select(column(id)), max_unlabelled, False))
     texts = docs.select(column(id).alias("id"), F.lower(column(text)).alias("text"))
     rows = texts.join(F.broadcast(chosen), F.col("id") == F.col("sampled")).select("text", "toxic")
-    found = rows.mapInArrow(_feature_lists, "toxic boolean, slots array<int>").toArrow()
-    toxic = found.column("toxic").to_numpy().astype(bool)
+    path = f"{run_folder(docs.sparkSession, 'toxicity')}/samples"
+    rows.mapInArrow(_feature_lists, SAMPLE_SCHEMA).write.parquet(path)
+    samples = docs.sparkSession.read.schema(SAMPLE_SCHEMA).parquet(path)
+    n_toxic, n_other = samples.agg(F.count_if("toxic"), F.count_if(~F.col("toxic"))).first()
+    base = float(np.log(prior / (1 - prior))) if 0 < prior < 1 else -5.0
+    nothing = ToxicityModel(np.zeros(0, np.int32), np.zeros(0, np.float32), base)
+    if not n_toxic or not n_other:
+        return nothing
+    counts = samples.mapInArrow(_slot_counts, "slot int, in_toxic long, in_other long").groupBy("slot").agg(F.sum("in_toxic").alias("in_toxic"), F.sum("in_other").alias("in_other"))
+    favoured = (F.col("in_toxic") >= max(3, n_toxic / 500)) & (F.col("in_toxic") / n_toxic > 2 * F.col("in_other") / n_other)
+    useful = np.sort(counts.filter(favoured).select("slot").toArrow().column("slot").to_numpy())
+    if not len(useful):
+        return nothing
+    found = samples.mapInArrow(_only(useful), SAMPLE_SCHEMA).toArrow()
     lists = found.column("slots").combine_chunks()
     lists = pa.concat_arrays(lists.chunks) if isinstance(lists, pa.ChunkedArray) else lists
-    base = float(np.log(prior / (1 - prior))) if 0 < prior < 1 else -5.0
-    if not toxic.any() or toxic.all():
-        return ToxicityModel(np.zeros(0, np.int32), np.zeros(0, np.float32), base)
-    lengths = np.diff(lists.offsets.to_numpy())
-    return _fit(np.repeat(np.arange(len(toxic)), lengths), lists.flatten().to_numpy(), toxic, prior, base)
+    toxic = found.column("toxic").to_numpy().astype(bool)
+    rows_ = np.repeat(np.arange(len(toxic)), np.diff(lists.offsets.to_numpy()))
+    values = _fit(rows_, lists.flatten().to_numpy(), toxic, len(useful), prior, base)
+    return ToxicityModel(useful.astype(np.int32), values[:-1].astype(np.float32), float(values[-1]))
 
 
-def _fit(rows: np.ndarray, slots: np.ndarray, toxic: np.ndarray, prior: float, base: float, steps: int = 400, decay: float = 1e-4) -> ToxicityModel:
-    """Minimise the non-negative risk by Adam over features that toxic texts favour."""
+def _fit(rows: np.ndarray, at: np.ndarray, toxic: np.ndarray, n_features: int, prior: float, base: float, steps: int = 400, decay: float = 1e-4) -> np.ndarray:
+    """Minimise the non-negative risk by Adam; returns a weight per feature, then the bias."""
     n_toxic, n_other = toxic.sum(), (~toxic).sum()
-    in_toxic = np.bincount(slots[toxic[rows]], minlength=1 << SLOT_BITS)
-    in_other = np.bincount(slots[~toxic[rows]], minlength=1 << SLOT_BITS)
-    useful = np.flatnonzero((in_toxic >= max(3, n_toxic / 500)) & (in_toxic / n_toxic > 2 * in_other / n_other))
-    place = np.full(1 << SLOT_BITS, -1, dtype=np.int32)
-    place[useful] = np.arange(len(useful))
-    at = place[slots]
-    rows, at = rows[at >= 0], at[at >= 0]
-    values = np.zeros(len(useful) + 1)
+    values = np.zeros(n_features + 1)
     values[-1] = base
     mean, spread = np.zeros_like(values), np.zeros_like(values)
     for step in range(1, steps + 1):
@@ -108,7 +140,7 @@ def _fit(rows: np.ndarray, slots: np.ndarray, toxic: np.ndarray, prior: float, b
         as_negative = np.where(toxic, -prior * chance / n_toxic, chance / n_other)
         as_positive = np.where(toxic, prior * (chance - 1) / n_toxic, 0.0)
         slope = as_positive + as_negative if excess >= 0 else -as_negative
-        gradient = np.append(np.bincount(at, weights=slope[rows], minlength=len(useful)) + decay * values[:-1], slope.sum())
+        gradient = np.append(np.bincount(at, weights=slope[rows], minlength=n_features) + decay * values[:-1], slope.sum())
         mean = 0.9 * mean + 0.1 * gradient
         spread = 0.999 * spread + 0.001 * gradient**2
         values -= 0.05 * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-8)
@@ -117,8 +149,8 @@ def _fit(rows: np.ndarray, slots: np.ndarray, toxic: np.ndarray, prior: float, b
     levels, counts = np.unique(z[~toxic], return_counts=True)
     share = np.cumsum(counts[::-1])[::-1] / n_other
     cut = int(np.abs(share - prior).argmin())
-    bias = values[-1] - (levels[cut] + levels[max(0, cut - 1)]) / 2
-    return ToxicityModel(useful.astype(np.int32), values[:-1].astype(np.float32), float(bias))
+    values[-1] -= (levels[cut] + levels[max(0, cut - 1)]) / 2
+    return values
 
 
 def _scores(model: ToxicityModel):
