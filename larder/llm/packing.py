@@ -6,10 +6,11 @@ from bisect import bisect_left, insort
 from collections import Counter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from larder.llm.rows import column, unpacked
+from larder.llm.rows import column, packed, unpacked
+from larder.sources.storage import run_folder
 
 #: Work of one task: about this many sequences, and no more pieces than this.
 SHARD_BINS = 1024
@@ -56,49 +57,65 @@ def _packed_shard(capacity: int):
     def run(shard: pa.Table) -> pa.Table:
         bins, places = best_fit(*[shard.column(c).to_pylist() for c in ("length", "source", "cluster")], capacity)
         first = shard.column("shard")[0].as_py() << 32
-        placed = shard.drop_columns(["shard", "source", "cluster"])
+        placed = shard.select(["key", "copy", "start", "length"])
         return placed.append_column("bin_id", pa.array([first + b for b in bins], pa.int64())).append_column("place", pa.array(places, pa.int32()))
 
     return run
 
 
-def pack_documents(docs: DataFrame, capacity: int = 8192, text: str = "text", source: str = "source", cluster: Column | None = None) -> DataFrame:
+def pack_documents(docs: DataFrame, capacity: int = 8192, text: str = "text", source: str = "source", clusters: DataFrame | None = None) -> DataFrame:
     """Place all text into bins of ``capacity`` code points (about four to a token).
 
-    No bin holds two pieces of one source or of one duplicate cluster (by
-    default, equal texts). Texts longer than ``capacity`` are cut into full
-    pieces and a rest; nothing is left out. One row per piece: the columns of
-    ``docs`` with the piece as text, ``start`` and ``length`` in code points,
-    ``bin_id`` and ``place`` in the bin.
+    No bin holds two pieces of one source or of one duplicate cluster. Equal
+    texts are a cluster; ``clusters`` (``text_key``, the ``xxhash64`` of a text,
+    NULL as empty, and ``cluster``) may join more texts. Texts longer than
+    ``capacity`` are cut into full pieces and a rest; nothing is left out. One
+    row per piece: the columns of ``docs`` with the piece as text, ``start`` and
+    ``length`` in code points, ``bin_id`` and ``place`` in the bin.
 
-    A NULL or empty text is one piece of length 0. A NULL source or cluster
-    conflicts with nothing. Pieces are dealt to tasks by hash and packed
-    there, so copies and hot sources spread out; each task leaves only its own
-    last bins part empty.
+    A NULL or empty text is one piece of length 0. A NULL source conflicts with
+    nothing. Repeated rows are packed each by itself.
+
+    Bins are filled without the texts, by their lengths alone; then each text
+    travels once. Pieces are dealt to tasks by hash, so copies and hot sources
+    spread out; each task leaves only its own last bins part empty.
     """
+    folder = run_folder(docs.sparkSession, "packed")
     body = F.coalesce(column(text), F.lit(""))
-    others = [c for c in docs.columns if c != text]
-    rows = docs.select(
-        F.struct(F.lit(None).cast("int").alias(text), *[column(c) for c in others]).alias("row"),
-        body.alias("text"),
-        F.length(body).alias("size"),
-        column(source).cast("string").alias("source"),
-        (F.xxhash64(body) if cluster is None else cluster).cast("string").alias("cluster"),
-    )
+    # Maps can't be hashed; rows that differ in nothing else may trade places.
+    hashed = [column(f.name) for f in docs.schema if f.name != text and "map<" not in f.dataType.simpleString() and f.dataType.simpleString() != "variant"]
+    rows = packed(docs.withColumn(text, body), key=F.xxhash64(body, *hashed), text_key=F.xxhash64(body), size=F.length(body), source=column(source).cast("string"))
+    copy = F.row_number().over(Window.partitionBy("key").orderBy("key")) - 1
+    narrow = rows.select("key", "text_key", "size", "source").withColumn("copy", copy)
+    own = F.col("text_key")
+    if clusters is not None:
+        narrow = narrow.join(clusters.select("text_key", "cluster"), "text_key", "left")
+        own = F.coalesce("cluster", own)
     n_pieces = F.greatest(F.lit(1), F.ceil(F.col("size") / capacity).cast("int"))
-    total, pieces = rows.agg(F.sum(F.col("size").cast("long")), F.sum(n_pieces.cast("long"))).first()
+    narrow.select("key", "copy", "size", "source", own.cast("string").alias("cluster"), n_pieces.alias("n_pieces")).write.parquet(f"{folder}/sizes")
+    narrow = docs.sparkSession.read.parquet(f"{folder}/sizes")
+
+    total, pieces = narrow.agg(F.sum(F.col("size").cast("long")), F.sum(F.col("n_pieces").cast("long"))).first()
     shards = max(1, -(-(total or 0) // (capacity * SHARD_BINS)), -(-(pieces or 0) // SHARD_PIECES))
     start = F.col("piece") * capacity
-    cut = rows.select("*", F.explode(F.sequence(F.lit(0), n_pieces - 1)).alias("piece")).select(
-        F.pmod(F.xxhash64("row", "cluster", "piece", F.monotonically_increasing_id()), F.lit(shards)).alias("shard"),
-        "row",
-        F.substring("text", start + 1, F.lit(capacity)).alias("text"),
+    cut = narrow.select("*", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)).alias("piece")).select(
+        F.pmod(F.xxhash64("key", "copy", "piece"), F.lit(shards)).alias("shard"),
+        "key",
+        "copy",
         "source",
         "cluster",
         start.alias("start"),
         F.least(F.lit(capacity), F.col("size") - start).alias("length"),
     )
-    schema = cut.drop("shard", "source", "cluster").schema.add("bin_id", "long").add("place", "integer")
-    placed = cut.groupBy("shard").applyInArrow(_packed_shard(capacity), schema)
-    results = {c: F.col(c) for c in ("start", "length", "bin_id", "place")}
-    return unpacked(placed, docs.columns, **{text: F.col("text")}, **results)
+    placed = cut.groupBy("shard").applyInArrow(_packed_shard(capacity), "key long, copy int, start int, length int, bin_id long, place int")
+    own_pieces = placed.groupBy("key", "copy").agg(F.collect_list(F.struct("start", "length", "bin_id", "place")).alias("pieces"))
+    by_copy = own_pieces.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("copy", "pieces"))).alias("copies"))
+
+    moved = (
+        rows.select("key", "row")
+        .withColumn("copy", copy)
+        .join(by_copy, "key")
+        .select("row", F.explode(F.get("copies", F.col("copy"))["pieces"]).alias("piece"))
+    )
+    results = {c: F.col("piece")[c] for c in ("start", "length", "bin_id", "place")}
+    return unpacked(moved, docs.columns, **{text: F.substring(F.col("row").getField(text), results["start"] + 1, results["length"])}, **results)

@@ -157,8 +157,7 @@ def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     groups.select("text_key", "component_id").write.parquet(path)
     # Equal texts without words have no group in common, so the text decides.
     clusters = spark.read.parquet(path).groupBy("text_key").agg(F.min("component_id").alias("cluster"))
-    grouped = docs.join(clusters, F.xxhash64(text) == F.col("text_key"), "left")
-    return pack_documents(grouped, cluster=F.col("cluster")).drop("text_key", "cluster")
+    return pack_documents(docs, clusters=clusters)
 
 
 def page_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
