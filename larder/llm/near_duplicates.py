@@ -24,6 +24,9 @@ from larder.sources.storage import run_folder
 #: (partial keys, MinHash values in each) of the two collections.
 TABLES = ((8, 2), (12, 3))
 
+#: Text that a task hashes at once; the arrays beside it take some fifty times as much.
+BLOCK_BYTES = 1 << 19
+
 #: A set's parity sketch has this many bits; each shingle flips one.
 PARITY_BITS = 1024
 
@@ -67,7 +70,7 @@ def _parity_sketches(hashes: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def _signatures(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for words in words_of(batch.column("text"), fold_case=True):
+            for words in words_of(batch.column("text"), fold_case=True, block_bytes=BLOCK_BYTES):
                 hashes, bounds = shingle_sets(words, length)
                 sizes = np.diff(bounds)
                 full = np.flatnonzero(sizes)
@@ -114,7 +117,7 @@ def _confirm(length: int, percent: int):
 
 
 def _row_sets(texts: pa.Array, length: int) -> Iterator[np.ndarray]:
-    for words in words_of(texts, fold_case=True):
+    for words in words_of(texts, fold_case=True, block_bytes=BLOCK_BYTES):
         hashes, bounds = shingle_sets(words, length)
         for i in range(words.last - words.first):
             yield hashes[bounds[i] : bounds[i + 1]]
