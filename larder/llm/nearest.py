@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.rows import column
@@ -21,6 +21,19 @@ def usable_vectors(rows: DataFrame, id: str, vector: str) -> DataFrame:
     return found.filter(F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0))
 
 
+def _direction(vector: Column) -> Column:
+    """The vector with its largest part scaled to 1 or more, and below 2.
+
+    Scaling by a power of two changes no digit, so vectors that differ by such a
+    factor only, and have exactly the same cosine to all others, become equal.
+    """
+    largest = F.array_max(F.transform(vector, lambda x: F.abs(x)))
+    power = F.floor(F.log2(largest)).cast("double")
+    # Two steps, since the power for very small parts exceeds the largest double.
+    half = F.floor(power / 2)
+    return F.transform(vector, lambda x: x * F.pow(F.lit(2.0), -half) * F.pow(F.lit(2.0), half - power))
+
+
 def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
     return lists.combine_chunks().flatten().to_numpy().reshape(-1, width)
 
@@ -68,7 +81,8 @@ def _searched(k: int, breadth: int):
             for query, vector, nodes in zip(queries.column("id").to_pylist(), asked, near):
                 nodes = nodes[nodes >= 0]
                 scores = cosine(vectors[nodes], vector)
-                best = np.argsort(-scores, kind="stable")[: 2 * k + 2]
+                # All nodes that tie with the last one kept stay, since the smaller id decides.
+                best = np.flatnonzero(scores >= -np.sort(-scores)[: 2 * k + 2][-1]) if len(scores) else []
                 found = sorted({(-scores[i], other) for i in best for other in copies[nodes[i]] if other != query})
                 out += [(query, other, -score) for score, other in found[:k]]
         names = ("query_id", "vec_id", "score")
@@ -89,12 +103,13 @@ def nearest_neighbours(
     or hold NULL or non-finite parts take no part, nor do NULL ids; vectors of
     different lengths never meet.
 
-    Equal vectors are one node with its ``k + 1`` smallest ids, all that an
-    answer can need, so copies neither crowd the graph nor hide each other.
+    Vectors that are equal, or differ by a power of two, are one node with its
+    ``k + 1`` smallest ids, all that an answer can need, so copies neither crowd
+    the graph nor hide each other.
     Vectors are dealt to shards by hash. Every block of queries visits every
     shard, and each answers with ``k`` rows per query.
     """
-    usable = usable_vectors(rows, id, vector)
+    usable, asked = (usable_vectors(df, id, vector).withColumn("vector", _direction(F.col("vector"))) for df in (rows, queries))
     place = F.row_number().over(Window.partitionBy("vector").orderBy("id"))
     nodes = (
         usable.withColumn("place", place)
@@ -108,7 +123,7 @@ def nearest_neighbours(
     index = dealt.groupBy("shard", "width").applyInArrow(
         _indexed, "shard int, width int, vectors binary, links array<binary>, copies array<array<long>>"
     )
-    asked = usable_vectors(queries, id, vector).dropDuplicates(["id", "vector"]).withColumn("width", F.size("vector"))
+    asked = asked.dropDuplicates(["id", "vector"]).withColumn("width", F.size("vector"))
     blocks = max(1, -(-asked.count() // QUERY_BLOCK))
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     left = index.select("*", every(blocks).alias("block")).groupBy("shard", "width", "block")

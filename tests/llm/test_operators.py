@@ -181,6 +181,15 @@ def test_neighbours_match_brute_force(spark):
     assert got[50] == [100, 101, 102, 103, 104] and got[100] == [50, 101, 102, 103, 104]
 
 
+def test_tied_neighbours_go_by_id(spark):
+    """Vectors of one direction, from tiny to huge: every cosine is the same."""
+    part = [3.0, -1.5, 0.25, 7.0]
+    rows = [(i, [x * 2.0 ** (20 * i - 400) for x in part]) for i in range(40)]
+    df = spark.createDataFrame(rows, "vec_id long, embedding array<double>").repartition(3)
+    got = nearest_neighbours(df, df.filter("vec_id in (3, 20)")).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id) for r in got] == [(3, i) for i in (0, 1, 2, 4, 5)] + [(20, i) for i in range(5)]
+
+
 def test_toxicity_learns_from_positive_examples(spark):
     """Made-up texts; an invented word marks the toxic ones."""
     draw = random.Random(2)
