@@ -27,11 +27,12 @@ def _direction(vector: Column) -> Column:
     Scaling by a power of two changes no digit, so vectors that differ by such a
     factor only, and have exactly the same cosine to all others, become equal.
     """
-    largest = F.array_max(F.transform(vector, lambda x: F.abs(x)))
-    power = F.floor(F.log2(largest)).cast("double")
-    # Two steps, since the power for very small parts exceeds the largest double.
+    power = F.floor(F.log2(F.array_max(F.transform(vector, lambda x: F.abs(x))))).cast("double")
+    # Two factors, since one for very small parts would exceed the largest double.
     half = F.floor(power / 2)
-    return F.transform(vector, lambda x: x * F.pow(F.lit(2.0), -half) * F.pow(F.lit(2.0), half - power))
+    factors = F.array(F.struct(F.pow(F.lit(2.0), -half).alias("a"), F.pow(F.lit(2.0), half - power).alias("b")))
+    # As a variable of the outer function, the factors are computed once for the vector.
+    return F.get(F.transform(factors, lambda f: F.transform(vector, lambda x: x * f["a"] * f["b"])), 0)
 
 
 def _matrix(lists: pa.ChunkedArray, width: int) -> np.ndarray:
