@@ -72,8 +72,9 @@ def checked_requests(requests: DataFrame, dims: Dimensions) -> DataFrame:
     return parsed.withColumn("errors", all_errors).drop(*[c for c in parsed.columns if c.startswith("_has_")])
 
 
-def store_checked(spark: SparkSession, tables_dir: str, path: str) -> DataFrame:
+def store_checked(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Check all logged requests once and keep the result for the loads that follow."""
+    path = path or f"{run_folder(spark, 'checked-requests')}/requests"
     checked_requests(read_table(spark, tables_dir, REQUESTS), Dimensions.read(spark, tables_dir)).write.parquet(path)
     return spark.read.parquet(path)
 
