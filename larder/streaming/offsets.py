@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from larder.sources.sinks import write_batch
+from larder.sources.sinks import batch_path, write_batch
 
 PARTITION = ("topic", "partition")
 RANGE_SCHEMA = "topic string, partition int, first_offset bigint, last_offset bigint, records bigint"
@@ -20,11 +20,12 @@ BLOCK = 1 << 16
 
 def offset_ranges(records: DataFrame) -> DataFrame:
     """Unbroken ranges of offsets per topic and partition; ``records`` counts copies too."""
-    single = records.groupBy(*PARTITION, "offset").agg(F.count(F.lit(1)).alias("records"))
-    block = F.floor(F.col("offset") / BLOCK)
+    # Dealt by block once; the steps up to its ranges need no further shuffle.
+    dealt = records.select(*PARTITION, "offset", F.floor(F.col("offset") / BLOCK).alias("block")).repartition(*PARTITION, "block")
+    single = dealt.groupBy(*PARTITION, "block", "offset").agg(F.count(F.lit(1)).alias("records"))
     place = F.row_number().over(Window.partitionBy(*PARTITION, "block").orderBy("offset"))
     # Neighbouring offsets keep the same distance from their rank.
-    runs = single.withColumn("block", block).withColumn("run", F.col("offset") - place)
+    runs = single.withColumn("run", F.col("offset") - place)
     blocks = runs.groupBy(*PARTITION, "block", "run").agg(
         F.min("offset").alias("first_offset"), F.max("offset").alias("last_offset"), F.sum("records").alias("records")
     )
@@ -53,17 +54,20 @@ class OffsetLedger:
 
     def __init__(self, root: str):
         self.root = root.rstrip("/")
+        self._batches: set[int] | None = None
 
     def create(self, spark: SparkSession) -> None:
-        """Start an empty ledger unless there is one."""
-        spark.createDataFrame([], RANGE_SCHEMA).write.mode("ignore").parquet(f"{self.root}/batch_id=-1")
+        """Start an empty ledger unless there is one, and look up once which batches it holds."""
+        if self._batches is None:
+            spark.createDataFrame([], RANGE_SCHEMA).write.mode("ignore").parquet(batch_path(self.root, -1))
+            files = spark.read.schema(RANGE_SCHEMA).parquet(self.root).inputFiles()
+            self._batches = {int(name.split("/batch_id=")[-1].split("/")[0]) for name in files}
 
     def ranges(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """The landed ranges, now or before a batch."""
-        stored = spark.read.schema(f"{RANGE_SCHEMA}, batch_id bigint").parquet(self.root)
-        known = stored if before is None else stored.filter(F.col("batch_id") < before)
-        newest = known.agg(F.max("batch_id")).first()[0]
-        return stored.filter(F.col("batch_id").eqNullSafe(F.lit(newest))).drop("batch_id")
+        self.create(spark)
+        newest = max(b for b in self._batches if before is None or b < before)
+        return spark.read.schema(RANGE_SCHEMA).parquet(batch_path(self.root, newest))
 
     def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The records of a batch that no earlier one held, each once."""
@@ -77,6 +81,7 @@ class OffsetLedger:
         """Add the offsets of ``records`` to the ranges known before the batch."""
         before = self.ranges(records.sparkSession, before=batch_id)
         write_batch(merged_ranges(before.unionByName(offset_ranges(records))).coalesce(1), self.root, batch_id)
+        self._batches.add(batch_id)
 
 
 class BronzeTopics:
@@ -94,6 +99,5 @@ class BronzeTopics:
 
     def run_available(self, stream: DataFrame) -> None:
         """Land everything that the stream holds now."""
-        self.ledger.create(stream.sparkSession)
         query = stream.writeStream.foreachBatch(self.process_batch).option("checkpointLocation", self.checkpoint).trigger(availableNow=True).start()
         query.awaitTermination()
