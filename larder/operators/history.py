@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from larder import config
 from larder.functions import messages as M
+from larder.functions.timestamps import micros_to_timestamp, millis_to_instant
 from larder.operators import cdc
 
 
@@ -56,3 +57,38 @@ def as_of(rows: DataFrame, versions: DataFrame, key: str, position: str = "lsn")
     open_ = F.coalesce(at < F.col("valid_to"), F.lit(True))
     joined = rows.join(versions.withColumnRenamed("id", "_version_of"), (F.col(key) == F.col("_version_of")) & begun & open_, "left")
     return joined.drop("_version_of", "valid_from", "valid_to")
+
+
+ORDER_COLUMNS = (*cdc.IMAGE_COLUMNS, "created_at")
+
+
+def order_versions(events: DataFrame) -> DataFrame:
+    """Every version of every order, with its start and end by log position and by commit time.
+
+    ``events`` are those of ``audit.committed_events``. A version lasts until the
+    order's next event (``to_lsn``, ``valid_to``: NULL for the version in force);
+    a delete ends one and starts none. Events that leave all columns as they
+    were start no version. Of events at one position the latest offset counts, and
+    events without a position are left out, so copies change nothing.
+    """
+    last = F.max(F.struct("offset", "partition", "op", "committed_ms", *cdc.IMAGE_COLUMNS, "created_us")).alias("last")
+    latest = events.filter(F.col("lsn").isNotNull()).groupBy("order_id", "lsn").agg(last)
+    row = F.struct(*[F.col(f"last.{c}").alias(c) for c in cdc.IMAGE_COLUMNS], micros_to_timestamp("last.created_us").alias("created_at"))
+    held = latest.select("order_id", "lsn", "last.committed_ms", F.when(F.col("last.op") != config.DELETE_OP, row).alias("row"))
+    by_position = Window.partitionBy("order_id").orderBy("lsn")
+    changed = held.withColumn("before", F.lag("row").over(by_position)).filter(~F.col("row").eqNullSafe(F.col("before")))
+    ends = {"to_lsn": F.lead("lsn").over(by_position), "to_ms": F.lead("committed_ms").over(by_position)}
+    return changed.withColumns(ends).filter(F.col("row").isNotNull()).select(
+        "order_id",
+        F.col("lsn").alias("from_lsn"),
+        "to_lsn",
+        millis_to_instant("committed_ms").alias("valid_from"),
+        millis_to_instant("to_ms").alias("valid_to"),
+        *[F.col(f"row.{c}").alias(c) for c in ORDER_COLUMNS],
+    )
+
+
+def orders_at(versions: DataFrame, lsn: int) -> DataFrame:
+    """The orders that were live at a log position, as they were then."""
+    in_force = (F.col("from_lsn") <= lsn) & (F.col("to_lsn").isNull() | (F.col("to_lsn") > lsn))
+    return versions.filter(in_force).select("order_id", *ORDER_COLUMNS)

@@ -6,7 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.operators import audit
+from larder.operators import audit, history
 from larder.plans import inputs
 from larder.sources.tables import ORDERS, read_table
 
@@ -19,6 +19,11 @@ def order_audit_trail(spark: SparkSession, tables_dir: str) -> DataFrame:
     return audit.update_trail(audit.committed_events(inputs.order_records(spark, tables_dir)))
 
 
+def order_versions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of every order with its start and end, to read the orders as of any past moment."""
+    return history.order_versions(audit.committed_events(inputs.order_records(spark, tables_dir)))
+
+
 def serving_reconciliation(spark: SparkSession, tables_dir: str, as_of: datetime = EXPORT_TIME) -> DataFrame:
     """Orders that the export and the change messages up to its time disagree on."""
     orders = read_table(spark, tables_dir, ORDERS).withColumnRenamed("id", "order_id")
