@@ -32,6 +32,12 @@ def wire_image(schema: T.StructType, value) -> F.Column:
     return F.struct(*[encoded(f).alias(f.name) for f in schema])
 
 
+def row_texts(rows: DataFrame) -> F.Column:
+    """One ``name`` and ``value`` per column of ``rows``, the values as text in their wire form."""
+    image = wire_image(rows.schema, F.col)
+    return F.array(*[F.struct(F.lit(c).alias("name"), image[c].cast("string").alias("value")) for c in rows.columns])
+
+
 def _message(table: str, op: F.Column, before: F.Column, after: F.Column, key: F.Column, lsn: F.Column, ts_ms: F.Column, snapshot: str) -> list:
     source = F.struct(
         F.lit(config.TOPIC_PREFIX).alias("name"),
