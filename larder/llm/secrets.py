@@ -41,7 +41,8 @@ ENCODINGS = (
 #: Levels at which a token may be accepted, from lenient to strict.
 LEVELS = (0.001, 0.01, 0.05, 0.1, 0.2, 0.5)
 
-_SPANS = "array<struct<kind:string,start:int,end:int,found:string>>"
+_SPAN = "struct<kind:string,start:int,end:int,found:string>"
+_TOKEN_SPAN = f"struct<token:int,span:{_SPAN}>"
 
 
 def _bind(value: Column, body) -> Column:
@@ -49,6 +50,33 @@ def _bind(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
+def _scan(items: Column, start: Column, step, found: str) -> Column:
+    """Carry a state along an array, and gather what the steps find.
+
+    ``step`` takes the state and an item, and gives a struct of the next ``state`` and
+    ``found``, of the type named, or NULL. Finds are gathered in blocks, since adding
+    to an array copies it: one array for all would take time with their square.
+    """
+    full = 128
+    last = F.struct(start.alias("state"), F.lit(None).cast(found).alias("found"))
+    none = F.struct(last.alias("last"), F.array().cast(f"array<{found}>").alias("block"), F.array().cast(f"array<array<{found}>>").alias("blocks"))
+
+    def gathered(so_far: Column) -> list[Column]:
+        """The block at hand and the full ones, with what the last step found."""
+        new, block, blocks = so_far["last"]["found"], so_far["block"], so_far["blocks"]
+        closed = new.isNotNull() & (F.size(block) >= full)
+        return [
+            F.when(new.isNull(), block).when(closed, F.array(new)).otherwise(F.concat(block, F.array(new))).alias("block"),
+            F.when(closed, F.concat(blocks, F.array(block))).otherwise(blocks).alias("blocks"),
+        ]
+
+    def finish(end: Column) -> Column:
+        block, blocks = gathered(end)
+        return F.flatten(F.concat(blocks, F.array(block)))
+
+    return F.aggregate(items, none, lambda so_far, item: F.struct(step(so_far["last"]["state"], item).alias("last"), *gathered(so_far)), finish)
+
+
 def pattern_spans(text: Column, kind: str, pattern: str, group: int = 0, least: int = 0) -> Column:
     """Leftmost non-overlapping matches as (kind, start, end, found), in code points.
 
@@ -60,16 +88,13 @@ def pattern_spans(text: Column, kind: str, pattern: str, group: int = 0, least:
     gaps = F.transform(F.split(text, pattern), lambda gap: F.length(gap))
     steps = F.arrays_zip(gaps.alias("gap"), found.alias("found"), judged.alias("judged"))
 
-    def step(state: Column, x: Column) -> Column:
-        start = state["at"] + x["gap"]
+    def step(at: Column, x: Column) -> Column:
+        start = at + x["gap"]
         end = start + F.coalesce(F.length(x["found"]), F.lit(0))
         span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), x["found"].alias("found"))
-        kept = F.when(F.length(x["judged"]) >= least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), kept.alias("spans"))
+        return F.struct(end.alias("state"), F.when(F.length(x["judged"]) >= least, span).alias("found"))
 
-    none = F.array().cast(_SPANS)
-    spans = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(none)
+    return F.when(text.rlike(pattern), _scan(steps, F.lit(0), step, _SPAN)).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
 def _with_parts(token: Column) -> Column:
@@ -81,9 +106,53 @@ def _with_parts(token: Column) -> Column:
     return F.when(token["found"].rlike("[+/_-]"), F.array_distinct(F.concat(F.array(token), parts))).otherwise(F.array(token))
 
 
+def _apart_from(known: Column, spans: Column) -> Column:
+    """Those of ``spans`` (token, span) that overlap none of the ``known`` spans.
+
+    All are sorted by their start. One way along them, a span meets the furthest end
+    of the known ones before it, the other way the nearest start of those after it.
+    """
+    item = f"struct<start:int,known_end:int,item:{_TOKEN_SPAN}>"
+    marks = F.concat(
+        F.transform(known, lambda k: F.struct(k["start"].alias("start"), k["end"].alias("known_end"), F.lit(None).cast(_TOKEN_SPAN).alias("item"))),
+        F.transform(spans, lambda s: F.struct(s["span"]["start"].alias("start"), F.lit(None).cast("int").alias("known_end"), s.alias("item"))),
+    )
+
+    def after(reach: Column, x: Column) -> Column:
+        free = x["known_end"].isNotNull() | (reach <= x["start"])
+        return F.struct(F.greatest(reach, x["known_end"]).alias("state"), F.when(free, x).alias("found"))
+
+    def before(next_start: Column, x: Column) -> Column:
+        free = x["known_end"].isNull() & (next_start >= x["item"]["span"]["end"])
+        state = F.when(x["known_end"].isNotNull(), x["start"]).otherwise(next_start)
+        return F.struct(state.alias("state"), F.when(free, x["item"]).alias("found"))
+
+    forward = _scan(F.array_sort(marks), F.lit(0), after, item)
+    return _scan(F.reverse(forward), F.lit(2**31 - 1), before, _TOKEN_SPAN)
+
+
+def _longest(spans: Column) -> Column:
+    """Of ``spans`` (token, span) that overlap, the longest; only those of one token can."""
+    ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["token"], (s["span"]["start"] - s["span"]["end"]).alias("order"), s["span"])))
+
+    def step(state: Column, x: Column) -> Column:
+        kept = F.when(state["token"] == x["token"], state["kept"]).otherwise(F.array().cast(f"array<{_SPAN}>"))
+
+        def judge(kept: Column) -> Column:
+            s = x["span"]
+            taken = F.exists(kept, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
+            now = F.struct(x["token"].alias("token"), F.when(taken, kept).otherwise(F.concat(kept, F.array(s))).alias("kept"))
+            return F.struct(now.alias("state"), F.when(~taken, s).alias("found"))
+
+        return _bind(kept, judge)
+
+    start = F.struct(F.lit(-1).alias("token"), F.array().cast(f"array<{_SPAN}>").alias("kept"))
+    return _scan(ordered, start, step, _SPAN)
+
+
 def _tail(z: Column) -> Column:
     """Chance that a standard normal value exceeds ``z`` (logistic form, error below 0.0002)."""
-    return 1.0 / (1.0 + F.exp(F.least(1.5976 * z + 0.070565992 * z * z * z, F.lit(700.0))))
+    return _bind(z, lambda z: 1.0 / (1.0 + F.exp(F.least(1.5976 * z + 0.070565992 * z * z * z, F.lit(700.0)))))
 
 
 def randomness(token: Column) -> Column:
@@ -97,11 +166,14 @@ def randomness(token: Column) -> Column:
     def judged(codes: Column, k: Column) -> Column:
         n = F.size(codes).cast("double")
         expected = n / k
-        squares = F.aggregate(
-            F.sequence(F.lit(1), k.cast("int")),
-            F.lit(0.0),
-            lambda total, symbol: total + F.pow(F.size(F.filter(codes, lambda c: c == symbol)) - expected, 2),
-        )
+
+        # In sorted order, the r-th of equal characters adds 2r - 1 to the sum of the squared counts.
+        def count(so_far: Column, code: Column) -> Column:
+            place = F.when(so_far["code"] == code, so_far["place"] + 1).otherwise(1)
+            return F.struct(code.alias("code"), place.alias("place"), (so_far["total"] + 2 * place - 1).alias("total"))
+
+        none = F.struct(F.lit(0).alias("code"), F.lit(0).alias("place"), F.lit(0).alias("total"))
+        squares = F.aggregate(F.array_sort(codes), none, count, lambda end: end["total"]) - n * expected
         df = k - 1
         spread = 2.0 / (9.0 * df)
         uniform = _tail((F.pow(squares / expected / df, 1.0 / 3) - (1 - spread)) / F.sqrt(spread))
@@ -150,16 +222,19 @@ def find_secrets(docs: DataFrame, text: str = "text", false_share: float = 0.1)
     Each is (kind, start, end, found) with positions in code points, the end
     excluded. Kinds are those of FORMATS, then ``random`` for tokens, or parts
     of tokens, that pass the randomness tests and touch no other span; of
-    those that overlap, the longest counts. NULL and empty texts have none. The rows of ``docs`` are returned as they are, repeated ones too;
-    an input column named ``secrets`` is replaced.
+    those that overlap, the longest counts. NULL and empty texts have none. The
+    rows of ``docs`` are returned as they are, repeated ones too; an input column
+    named ``secrets`` is replaced. The time for a text grows with its length.
     """
     source = packed(docs, text=F.coalesce(column(text), F.lit("")))
     body = F.col("text")
     known = F.concat(*[pattern_spans(body, *f) for f in FORMATS])
-    tokens = F.flatten(F.transform(pattern_spans(body, "random", TOKEN), _with_parts))
+    tokens = F.flatten(
+        F.transform(pattern_spans(body, "random", TOKEN), lambda t: F.transform(_with_parts(t), lambda s: F.struct(t["start"].alias("token"), s.alias("span"))))
+    )
     judged = F.transform(
         tokens,
-        lambda t: F.struct(t.alias("span"), randomness(t["found"]).alias("chance"), length_band(t["found"]).alias("band")),
+        lambda t: F.struct(t["token"], t["span"], randomness(t["span"]["found"]).alias("chance"), length_band(t["span"]["found"]).alias("band")),
     )
     levels = _levels(source.select(F.inline(judged)), false_share)
     if levels:
@@ -170,13 +245,8 @@ def find_secrets(docs: DataFrame, text: str = "text", false_share: float = 0.1)
     rank = F.create_map(*[F.lit(x) for i, k in enumerate([f[0] for f in FORMATS] + ["random"]) for x in (k, i)])
 
     def merged(found: Column) -> Column:
-        def add(kept: Column, t: Column) -> Column:
-            s = t["span"]
-            taken = F.exists(kept, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-            return F.when(taken, kept).otherwise(F.concat(kept, F.array(s)))
-
-        longest = F.array_sort(F.transform(found["passed"], lambda t: F.struct((t["span"]["start"] - t["span"]["end"]).alias("order"), t["span"])))
-        keyed = F.transform(F.aggregate(longest, found["known"], add), lambda s: F.struct(s["start"], F.element_at(rank, s["kind"]), s.alias("span")))
+        random = _longest(_apart_from(found["known"], F.transform(found["passed"], lambda t: F.struct(t["token"], t["span"]))))
+        keyed = F.transform(F.concat(found["known"], random), lambda s: F.struct(s["start"], F.element_at(rank, s["kind"]), s.alias("span")))
         return F.transform(F.array_sort(keyed), lambda s: s["span"])
 
     spans = _bind(F.struct(known.alias("known"), passed.alias("passed")), merged)
