@@ -49,27 +49,54 @@ def _bind(value: Column, body) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
+def _running(values: Column, join) -> Column:
+    """``join`` over each value and all before it, as an array of the same size.
+
+    Each step joins values twice as far apart, so a long array costs its
+    length times a logarithm, and none grows one value at a time.
+    """
+
+    def step(done: Column, k: Column) -> Column:
+        apart = F.call_function("shiftleft", F.lit(1), k)
+        return F.transform(done, lambda x, i: F.when(i < apart, x).otherwise(join(F.get(done, i - apart), x)))
+
+    def whole(v: Column) -> Column:
+        steps = F.ceil(F.log2(F.size(v).cast("double"))).cast("int")
+        return F.when(F.size(v) < 2, v).otherwise(F.aggregate(F.sequence(F.lit(0), steps - 1), v, step))
+
+    return _bind(values, whole)
+
+
 def pattern_spans(text: Column, kind: str, pattern: str, group: int = 0, least: int = 0) -> Column:
     """Leftmost non-overlapping matches as (kind, start, end, found), in code points.
 
     Matches whose ``group`` is shorter than ``least`` are left out after
     matching, so they still use up their characters.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    judged = found if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
-    gaps = F.transform(F.split(text, pattern), lambda gap: F.length(gap))
-    steps = F.arrays_zip(gaps.alias("gap"), found.alias("found"), judged.alias("judged"))
 
-    def step(state: Column, x: Column) -> Column:
-        start = state["at"] + x["gap"]
-        end = start + F.coalesce(F.length(x["found"]), F.lit(0))
-        span = F.struct(F.lit(kind).alias("kind"), start.alias("start"), end.alias("end"), x["found"].alias("found"))
-        kept = F.when(F.length(x["judged"]) >= least, F.concat(state["spans"], F.array(span))).otherwise(state["spans"])
-        return F.struct(end.alias("at"), kept.alias("spans"))
+    def spans(found: Column) -> Column:
+        judged = found if group == 0 else F.regexp_extract_all(text, F.lit(pattern), F.lit(group))
+        steps = F.zip_with(F.split(text, pattern), found, lambda gap, match: F.length(gap) + F.coalesce(F.length(match), F.lit(0)))
+        placed = F.transform(
+            F.arrays_zip(found.alias("found"), judged.alias("judged"), _running(steps, lambda before, x: before + x).alias("end")),
+            lambda m: F.struct(
+                F.lit(kind).alias("kind"),
+                (m["end"] - F.length(m["found"])).alias("start"),
+                m["end"].alias("end"),
+                m["found"].alias("found"),
+                F.length(m["judged"]).alias("size"),
+            ),
+        )
+        # After the last match only a gap is left, which has no size.
+        return F.transform(F.filter(placed, lambda m: m["size"] >= least), lambda m: m.dropFields("size"))
+
+    matches = _bind(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), spans)
+    return F.when(text.rlike(pattern), matches.cast(_SPANS)).otherwise(F.array().cast(_SPANS))
+
 
-    none = F.array().cast(_SPANS)
-    spans = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), step, lambda s: s["spans"])
-    return F.when(text.rlike(pattern), spans).otherwise(none)
+def _distinct(spans: Column) -> Column:
+    """The spans in order, each once."""
+    return _bind(F.array_sort(spans), lambda s: F.filter(s, lambda x, i: (i == 0) | (x != F.get(s, i - 1))))
 
 
 def _with_parts(token: Column) -> Column:
@@ -78,12 +105,48 @@ def _with_parts(token: Column) -> Column:
         F.concat(*[pattern_spans(token["found"], "random", p) for p in PARTS]),
         lambda s: s.withField("start", s["start"] + token["start"]).withField("end", s["end"] + token["start"]),
     )
-    return F.when(token["found"].rlike("[+/_-]"), F.array_distinct(F.concat(F.array(token), parts))).otherwise(F.array(token))
+    return F.when(token["found"].rlike("[+/_-]"), _distinct(F.concat(F.array(token), parts))).otherwise(F.array(token))
+
+
+def _without_overlaps(spans: Column) -> Column:
+    """All spans of known formats, and the longest random ones that touch no other, in order.
+
+    Spans are first parted wherever no span crosses, so each is compared only
+    with the few around it.
+    """
+    kinds = [f[0] for f in FORMATS]
+    rank = F.create_map(*[F.lit(x) for i, k in enumerate([*kinds, "random"]) for x in (k, i)])
+
+    def chosen(near: Column) -> Column:
+        def add(kept: Column, x: Column) -> Column:
+            taken = F.exists(kept, lambda k: (k["start"] < x["item"]["end"]) & (x["item"]["start"] < k["end"]))
+            return F.when(taken, kept).otherwise(F.concat(kept, F.array(x["item"])))
+
+        known = F.filter(near, lambda x: x["rank"] < len(kinds))
+        others = F.filter(near, lambda x: x["rank"] == len(kinds))
+        longest = F.array_sort(F.transform(others, lambda x: F.struct((x["start"] - x["end"]).alias("order"), x.alias("item"))))
+        return F.when(F.size(near) == 1, near).otherwise(F.aggregate(longest, known, add))
+
+    def parted(items: Column, reach: Column) -> Column:
+        firsts = F.filter(F.sequence(F.lit(0), F.size(items) - 1), lambda i: (i == 0) | (F.get(items, i)["start"] >= F.get(reach, i - 1)))
+        return _bind(
+            firsts,
+            lambda f: F.transform(
+                f, lambda first, j: F.transform(F.sequence(first, F.coalesce(F.get(f, j + 1), F.size(items)) - 1), lambda i: F.get(items, i))
+            ),
+        )
+
+    def resolved(items: Column) -> Column:
+        groups = _bind(_running(F.transform(items, lambda x: x["end"]), F.greatest), lambda reach: parted(items, reach))
+        return F.transform(F.array_sort(F.flatten(F.transform(groups, chosen))), lambda x: x["span"])
+
+    keyed = F.transform(spans, lambda s: F.struct(s["start"], F.element_at(rank, s["kind"]).alias("rank"), s["end"], s.alias("span")))
+    return _bind(F.array_sort(keyed), lambda items: F.when(F.size(items) == 0, F.array().cast(_SPANS)).otherwise(resolved(items)))
 
 
 def _tail(z: Column) -> Column:
     """Chance that a standard normal value exceeds ``z`` (logistic form, error below 0.0002)."""
-    return 1.0 / (1.0 + F.exp(F.least(1.5976 * z + 0.070565992 * z * z * z, F.lit(700.0))))
+    return _bind(z, lambda x: 1.0 / (1.0 + F.exp(F.least(1.5976 * x + 0.070565992 * x * x * x, F.lit(700.0)))))
 
 
 def randomness(token: Column) -> Column:
@@ -94,13 +157,13 @@ def randomness(token: Column) -> Column:
     """
     alphabet = F.coalesce(*[F.when(token.rlike(f"^{p}$"), F.lit(a)) for p, a in ENCODINGS])
 
-    def judged(codes: Column, k: Column) -> Column:
+    def judged(symbols: Column, codes: Column, k: Column) -> Column:
         n = F.size(codes).cast("double")
         expected = n / k
         squares = F.aggregate(
-            F.sequence(F.lit(1), k.cast("int")),
+            F.split(symbols, ""),
             F.lit(0.0),
-            lambda total, symbol: total + F.pow(F.size(F.filter(codes, lambda c: c == symbol)) - expected, 2),
+            lambda total, symbol: total + F.pow(n - F.length(F.replace(token, symbol, F.lit(""))) - expected, 2),
         )
         df = k - 1
         spread = 2.0 / (9.0 * df)
@@ -115,7 +178,7 @@ def randomness(token: Column) -> Column:
 
     return _bind(
         alphabet,
-        lambda a: _bind(F.transform(F.split(token, ""), lambda c: F.instr(a, c)), lambda codes: judged(codes, F.length(a).cast("double"))),
+        lambda a: _bind(F.transform(F.split(token, ""), lambda c: F.instr(a, c)), lambda codes: judged(a, codes, F.length(a).cast("double"))),
     )
 
 
@@ -167,17 +230,5 @@ def find_secrets(docs: DataFrame, text: str = "text", false_share: float = 0.1)
         passed = F.filter(judged, lambda t: t["chance"] >= F.coalesce(F.element_at(by_band, t["band"]), F.lit(2.0)))
     else:
         passed = F.filter(judged, lambda t: F.lit(False))
-    rank = F.create_map(*[F.lit(x) for i, k in enumerate([f[0] for f in FORMATS] + ["random"]) for x in (k, i)])
-
-    def merged(found: Column) -> Column:
-        def add(kept: Column, t: Column) -> Column:
-            s = t["span"]
-            taken = F.exists(kept, lambda k: (k["start"] < s["end"]) & (s["start"] < k["end"]))
-            return F.when(taken, kept).otherwise(F.concat(kept, F.array(s)))
-
-        longest = F.array_sort(F.transform(found["passed"], lambda t: F.struct((t["span"]["start"] - t["span"]["end"]).alias("order"), t["span"])))
-        keyed = F.transform(F.aggregate(longest, found["known"], add), lambda s: F.struct(s["start"], F.element_at(rank, s["kind"]), s.alias("span")))
-        return F.transform(F.array_sort(keyed), lambda s: s["span"])
-
-    spans = _bind(F.struct(known.alias("known"), passed.alias("passed")), merged)
+    spans = _without_overlaps(F.concat(known, F.transform(passed, lambda t: t["span"])))
     return unpacked(source, docs.columns, secrets=spans)

@@ -130,6 +130,16 @@ def test_known_secrets_keep_their_places(spark):
         assert [(s.start, s.end, s.kind) for s in row.secrets if s.kind != "random"] == sorted(want)
 
 
+def test_long_checksum_lists_keep_every_span(spark):
+    """A made-up list of checksums: one text with very many matches."""
+    lines = [hashlib.sha256(str(i).encode()).hexdigest() + f"  é{i}.txt" for i in range(10_000)]
+    text = "\n".join(lines)
+    (row,) = find_secrets(spark.createDataFrame([(text,)], "text string")).collect()
+    want = [m.span() for m in re.finditer("[0-9a-f]{16,}", text)]
+    assert [(s.start, s.end) for s in row.secrets if s.kind == "hex"] == want
+    assert len(row.secrets) == len(want)
+
+
 def test_random_tokens_are_told_from_words(spark):
     """Made-up random keys among made-up ordinary identifiers."""
     draw = random.Random(3)
