@@ -3,8 +3,8 @@
 The tree has a digest per paragraph (line), a digest per section (a run of
 paragraphs) built from theirs, and a root built from the sections. Equal
 roots mean equal texts. Where roots differ, differing sections and then
-differing paragraphs locate the edit. Short pieces of the paragraphs, hashed
-to 32 bits, tell how much text two documents still share.
+differing paragraphs locate the edit. Below each paragraph lie the hashes of
+its short pieces, which tell how much text two differing paragraphs share.
 """
 
 from __future__ import annotations
@@ -13,43 +13,71 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECTION_PARAGRAPHS = 8
-#: A piece ends with a sentence, or after 24 characters without an end.
-PIECE = r"[^.!?\n]{1,24}[.!?\n]*|[.!?\n]+"
+#: A piece ends where its own letters say so, whatever stands before it: after a
+#: mark, after a word that ends with e or n, or else after 64 characters.
+PIECE = r"(?s).{1,64}?(?:(?<=[.!?,;。，])|(?<=[en]\x20)|(?!.))|.{64}"
+
+
+def _bind(value: Column, body) -> Column:
+    """``body`` applied to ``value``, which is computed once."""
+    return F.get(F.transform(F.array(value), body), 0)
 
 
 def merkle_tree(text: Column, section: int = SECTION_PARAGRAPHS) -> Column:
-    """The tree of one text: ``root``, ``sections`` and ``paragraphs`` digests.
+    """The tree of one text: ``root``, ``sections``, ``paragraphs`` and ``pieces``.
 
     NULL counts as the empty text, which has one empty paragraph. Section
-    ``i`` covers the paragraphs from ``i * section`` on.
+    ``i`` covers the paragraphs from ``i * section`` on. The root is built
+    from whole digests; the branches keep the first 16 and 8 digits of theirs.
+    ``pieces`` holds an array of 32-bit hashes for each paragraph.
     """
-    paragraphs = F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), lambda line: F.md5(line))
 
     def sections_of(leaves: Column) -> Column:
         firsts = F.sequence(F.lit(1), F.size(leaves), F.lit(section))
         return F.transform(firsts, lambda first: F.md5(F.array_join(F.slice(leaves, first, section), "")))
 
-    # A transform over a one-element array binds an intermediate value, so it is computed once.
-    bound = F.transform(F.array(paragraphs), lambda leaves: F.struct(leaves.alias("paragraphs"), sections_of(leaves).alias("sections")))
-    tree = F.transform(
-        bound,
-        lambda t: F.struct(
-            F.sha2(F.array_join(t["sections"], ""), 256).alias("root"), t["sections"].alias("sections"), t["paragraphs"].alias("paragraphs")
-        ),
-    )
-    return F.get(tree, 0)
+    def tree(lines: Column) -> Column:
+        leaves = F.transform(lines, lambda line: F.md5(line))
+        digests = _bind(leaves, lambda own: F.struct(own.alias("leaves"), sections_of(own).alias("branches")))
+        return _bind(
+            digests,
+            lambda d: F.struct(
+                F.sha2(F.array_join(d["branches"], ""), 256).alias("root"),
+                F.transform(d["branches"], lambda x: F.substring(x, 1, 16)).alias("sections"),
+                F.transform(d["leaves"], lambda x: F.substring(x, 1, 8)).alias("paragraphs"),
+                F.transform(lines, lambda line: F.transform(F.regexp_extract_all(line, F.lit(PIECE), F.lit(0)), lambda x: F.hash(x))).alias("pieces"),
+            ),
+        )
+
+    return _bind(F.split(F.coalesce(text, F.lit("")), "\n"), tree)
+
+
+def likeness(tree: Column, other: Column) -> Column:
+    """Share of text that two trees have in common, from 0 to 1; 1 for equal roots.
+
+    Paragraphs with equal digests at the same place are shared as they are.
+    Only the differing ones are opened, and their distinct pieces compared,
+    wherever these stand.
+    """
 
+    def compared(at: Column) -> Column:
+        def opened(t: Column) -> Column:
+            return F.array_distinct(F.flatten(F.transform(at, lambda i: F.coalesce(F.get(t["pieces"], i), F.array().cast("array<int>")))))
 
-def pieces(text: Column) -> Column:
-    """Distinct 32-bit hashes of the pieces of one text, for ``likeness``."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PIECE), F.lit(0)), lambda piece: F.hash(piece)))
+        def count(t: Column, places: Column | None = None) -> Column:
+            found = t["pieces"] if places is None else F.transform(places, lambda i: F.get(t["pieces"], i))
+            return F.aggregate(found, F.lit(0), lambda total, x: total + F.coalesce(F.size(x), F.lit(0)))
 
+        same = count(tree) - count(tree, at)
+        sets = F.struct(same.alias("same"), opened(tree).alias("a"), opened(other).alias("b"))
+        return _bind(
+            sets,
+            lambda x: F.try_divide(
+                2.0 * (x["same"] + F.size(F.array_intersect(x["a"], x["b"]))), (2 * x["same"] + F.size(x["a"]) + F.size(x["b"])).cast("double")
+            ),
+        )
 
-def likeness(root: Column, piece_hashes: Column, other_root: Column, other_hashes: Column) -> Column:
-    """Share of pieces that two texts have in common, from 0 to 1; 1 for equal roots."""
-    shared = F.size(F.array_intersect(piece_hashes, other_hashes))
-    total = F.size(piece_hashes) + F.size(other_hashes)
-    return F.when(root == other_root, 1.0).otherwise(F.coalesce(F.try_divide(2.0 * shared, total), F.lit(0.0)))
+    return F.when(tree["root"] == other["root"], 1.0).otherwise(F.coalesce(_bind(edited_paragraphs(tree, other), compared), F.lit(0.0)))
 
 
 def edited_paragraphs(tree: Column, other: Column, section: int = SECTION_PARAGRAPHS) -> Column:
@@ -70,7 +98,30 @@ def edited_paragraphs(tree: Column, other: Column, section: int = SECTION_PARAGR
     return F.filter(leaves, lambda i: differs("paragraphs", i))
 
 
-def rendered(root: Column, piece_hashes: Column) -> Column:
-    """A fingerprint as text: the root, then the piece hashes in hexadecimal."""
+def rendered(tree: Column) -> Column:
+    """A tree as text: root, sections, paragraphs and pieces, parted by colons.
+
+    Digests are joined by dots. Pieces are eight hexadecimal digits each, with
+    a comma between paragraphs.
+    """
     low = F.lit(0xFFFFFFFF).cast("long")
-    return F.concat_ws(":", root, F.array_join(F.transform(piece_hashes, lambda h: F.hex(h.cast("long").bitwiseAND(low))), "."))
+    digits = F.transform(tree["pieces"], lambda own: F.array_join(F.transform(own, lambda h: F.lpad(F.hex(h.cast("long").bitwiseAND(low)), 8, "0")), ""))
+    return F.concat_ws(":", tree["root"], F.array_join(tree["sections"], "."), F.array_join(tree["paragraphs"], "."), F.array_join(digits, ","))
+
+
+def parsed(fingerprint: Column) -> Column:
+    """The tree that ``rendered`` wrote, to compare stored fingerprints and locate edits."""
+
+    def number(digits: Column) -> Column:
+        value = F.conv(digits, 16, 10).cast("long")
+        return F.when(value >= 1 << 31, value - (1 << 32)).otherwise(value).cast("int")
+
+    return _bind(
+        F.split(fingerprint, ":"),
+        lambda part: F.struct(
+            part[0].alias("root"),
+            F.split(part[1], "[.]").alias("sections"),
+            F.split(part[2], "[.]").alias("paragraphs"),
+            F.transform(F.split(part[3], ","), lambda own: F.transform(F.regexp_extract_all(own, F.lit(".{8}"), F.lit(0)), number)).alias("pieces"),
+        ),
+    )

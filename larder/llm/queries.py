@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from larder.llm.fingerprints import likeness, merkle_tree, pieces, rendered
+from larder.llm.fingerprints import likeness, merkle_tree, rendered
 from larder.llm.line_dedup import drop_repeated_lines
 from larder.llm.mixing import mix_sources
 from larder.llm.near_duplicates import near_duplicate_groups
@@ -37,7 +37,7 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     descending id (after the last comes the first) instead of its own second
     half. Ids are ranked without their texts; then every text is sent once
     by its own id and at most half of it once more, to the document whose
-    edit needs it.
+    edit needs it. Ids are unique and not NULL.
     """
     docs = _table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
     ranked = with_position(docs.select("doc_id", F.length("text").alias("n_chars")), [F.desc("doc_id"), F.col("n_chars")])
@@ -48,35 +48,30 @@ def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
     given = docs.join(wanted, F.col("doc_id") == F.col("giver")).select(
         "taker",
         F.substring("text", F.lit(1), F.col("half")).alias("ending"),
-        merkle_tree(F.col("text"))["root"].alias("next_root"),
-        pieces(F.col("text")).alias("next_pieces"),
+        merkle_tree(F.col("text")).alias("next_tree"),
     )
     n_chars = F.length("text")
     edited = F.concat(F.substring("text", F.lit(1), n_chars - F.floor(n_chars / 2).cast("int")), F.col("ending"))
     trees = (
         docs.join(given, F.col("doc_id") == F.col("taker"))
-        .select("doc_id", "text", edited.alias("edited"), "next_root", "next_pieces")
+        .select("doc_id", "text", edited.alias("edited"), "next_tree")
         .select(
             "doc_id",
             F.length("text").cast("long").alias("n_chars"),
             F.sha2("edited", 256).alias("edited_sha256"),
-            merkle_tree(F.col("text"))["root"].alias("root"),
-            pieces(F.col("text")).alias("pieces"),
-            merkle_tree(F.col("edited"))["root"].alias("edited_root"),
-            pieces(F.col("edited")).alias("edited_pieces"),
-            "next_root",
-            "next_pieces",
+            merkle_tree(F.col("text")).alias("tree"),
+            merkle_tree(F.col("edited")).alias("edited_tree"),
+            "next_tree",
         )
     )
-    own = (F.col("root"), F.col("pieces"))
     return trees.select(
         "doc_id",
         "n_chars",
         "edited_sha256",
-        rendered(*own).alias("fingerprint"),
-        rendered(F.col("edited_root"), F.col("edited_pieces")).alias("edited_fingerprint"),
-        likeness(*own, F.col("edited_root"), F.col("edited_pieces")).alias("near_edited"),
-        likeness(*own, F.col("next_root"), F.col("next_pieces")).alias("near_next"),
+        rendered(F.col("tree")).alias("fingerprint"),
+        rendered(F.col("edited_tree")).alias("edited_fingerprint"),
+        likeness(F.col("tree"), F.col("edited_tree")).alias("near_edited"),
+        likeness(F.col("tree"), F.col("next_tree")).alias("near_next"),
     )
 
 

@@ -16,7 +16,7 @@ from larder.llm.mixing import mix_sources
 from larder.llm.near_duplicates import near_duplicate_groups, near_duplicates
 from larder.llm.nearest import nearest_neighbours
 from larder.llm.packing import pack_documents
-from larder.llm.queries import packed_sequences
+from larder.llm.queries import document_fingerprints, packed_sequences
 from larder.llm.repeated_passages import drop_repeated_passages
 from larder.llm.secrets import find_secrets
 from larder.llm.toxicity import score_toxicity, train_toxicity
@@ -75,13 +75,45 @@ def test_fingerprints_find_equality_and_edits(spark):
     rows = [(text, text), (text, text.replace("Paragraph 17", "Passage 17")), (text, text + "\nOne more."), (None, ""), ("a", "b")]
     df = spark.createDataFrame(rows, "a string, b string")
     a, b = fingerprints.merkle_tree(F.col("a")), fingerprints.merkle_tree(F.col("b"))
-    near = fingerprints.likeness(a["root"], fingerprints.pieces(F.col("a")), b["root"], fingerprints.pieces(F.col("b")))
-    got = df.select((a["root"] == b["root"]).alias("same"), fingerprints.edited_paragraphs(a, b).alias("at"), near.alias("near")).collect()
+    stored = df.select(fingerprints.rendered(a).alias("a"), fingerprints.rendered(b).alias("b"))
+    a, b = fingerprints.parsed(F.col("a")), fingerprints.parsed(F.col("b"))
+    near = fingerprints.likeness(a, b)
+    got = stored.select((a["root"] == b["root"]).alias("same"), fingerprints.edited_paragraphs(a, b).alias("at"), near.alias("near")).collect()
     assert [r.same for r in got] == [True, False, False, True, False]
     assert [r.at for r in got] == [[], [17], [30], [], [0]]
     assert [r.near for r in got][0] == 1.0 and 0.9 < got[1].near < 1 and got[3].near == 1.0 and got[4].near == 0.0
 
 
+def brute_likeness(a, b):
+    """Shared pieces of two texts, those of paragraphs equal at their place counted as they are."""
+    if a == b:
+        return 1.0
+    lines = [[re.findall(fingerprints.PIECE, line) for line in text.split("\n")] for text in (a, b)]
+    same = [i for i, (x, y) in enumerate(zip(*lines)) if x == y]
+    equal = sum(len(lines[0][i]) for i in same)
+    x, y = ({piece for i, line in enumerate(side) if i not in set(same) for piece in line} for side in lines)
+    total = 2 * equal + len(x) + len(y)
+    return 2 * (equal + len(x & y)) / total if total else 0.0
+
+
+def test_edited_copies_match_brute_force(spark, docs, tmp_path):
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    texts = texts_of(docs)
+    order = sorted(texts, reverse=True)
+    rows = document_fingerprints(spark, str(tmp_path)).collect()
+    assert sorted(r.doc_id for r in rows) == sorted(texts)
+    for row in rows:
+        own = texts[row.doc_id]
+        following = texts[order[(order.index(row.doc_id) + 1) % len(order)]]
+        half = len(own) // 2
+        edited = own[: len(own) - half] + following[:half]
+        assert row.n_chars == len(own)
+        assert row.edited_sha256 == hashlib.sha256(edited.encode()).hexdigest()
+        assert (row.fingerprint == row.edited_fingerprint) == (own == edited)
+        assert row.near_edited == pytest.approx(brute_likeness(own, edited))
+        assert row.near_next == pytest.approx(brute_likeness(own, following))
+
+
 def test_passages_match_brute_force(docs):
     texts, seen, kept = texts_of(docs), set(), {}
     for i in sorted(texts):
