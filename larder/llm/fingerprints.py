@@ -13,9 +13,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 SECTION_PARAGRAPHS = 8
-#: A piece ends where its own letters say so, whatever stands before it: after a
-#: mark, after a word that ends with e or n, or else after 64 characters.
-PIECE = r"(?s).{1,64}?(?:(?<=[.!?,;。，])|(?<=[en]\x20)|(?!.))|.{64}"
+#: A piece ends at a mark or a rare letter, so where it is cut depends on its own
+#: letters and not on what stands before it; without any, after 64 characters.
+PIECE = r"[^.!?,;vk7]{1,64}[.!?,;vk7]*|[.!?,;vk7]+"
 
 
 def _bind(value: Column, body) -> Column:
