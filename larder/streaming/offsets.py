@@ -15,7 +15,7 @@ from larder.sources.sinks import batch_path, write_batch
 PARTITION = ("topic", "partition")
 RANGE_SCHEMA = "topic string, partition int, first_offset bigint, last_offset bigint, records bigint"
 #: Offsets of one partition are first gathered in blocks of this many, so that a busy partition is spread over tasks.
-BLOCK = 1 << 16
+BLOCK = 1 << 14
 
 
 def offset_ranges(records: DataFrame) -> DataFrame:
@@ -70,17 +70,29 @@ class OffsetLedger:
         return spark.read.schema(RANGE_SCHEMA).parquet(batch_path(self.root, newest))
 
     def unseen(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The records of a batch that no earlier one held, each once."""
-        landed = self.ranges(batch.sparkSession, before=batch_id).alias("landed")
-        records = batch.dropDuplicates([*PARTITION, "offset"]).alias("new")
-        same = [F.col(f"new.{c}") == F.col(f"landed.{c}") for c in PARTITION]
-        inside = F.col("new.offset").between(F.col("landed.first_offset"), F.col("landed.last_offset"))
-        return records.join(landed, [*same, inside], "left_anti")
+        """The records of a batch that no earlier one held, each once.
+
+        Ranges and records are put in one order of offsets, so that a record needs
+        only the last range that starts before it, however many there are.
+        """
+        landed = self.ranges(batch.sparkSession, before=batch_id)
+        blocks = F.sequence(F.floor(F.col("first_offset") / BLOCK), F.floor(F.col("last_offset") / BLOCK))
+        starts = landed.select(*PARTITION, "first_offset", "last_offset", F.explode(blocks).alias("block")).select(
+            *PARTITION, "block", F.greatest("first_offset", F.col("block") * BLOCK).alias("offset"), "last_offset"
+        )
+        records = batch.select(*PARTITION, F.floor(F.col("offset") / BLOCK).alias("block"), "offset", F.struct(*batch.columns).alias("record"))
+        ordered = Window.partitionBy(*PARTITION, "block").orderBy("offset", F.col("record").isNotNull())
+        reach = F.last("last_offset", ignorenulls=True).over(ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        previous = F.lag(F.when(F.col("record").isNotNull(), F.struct("offset"))).over(ordered)
+        placed = records.unionByName(starts, allowMissingColumns=True).select("record", "offset", reach.alias("reach"), previous.alias("previous"))
+        landed_before = F.coalesce(F.col("offset") <= F.col("reach"), F.lit(False))
+        copied = F.col("previous").eqNullSafe(F.struct("offset"))
+        return placed.filter(F.col("record").isNotNull() & ~landed_before & ~copied).select("record.*")
 
     def record(self, records: DataFrame, batch_id: int) -> None:
         """Add the offsets of ``records`` to the ranges known before the batch."""
         before = self.ranges(records.sparkSession, before=batch_id)
-        write_batch(merged_ranges(before.unionByName(offset_ranges(records))).coalesce(1), self.root, batch_id)
+        write_batch(merged_ranges(before.unionByName(offset_ranges(records))), self.root, batch_id)
         self._batches.add(batch_id)
 
 

@@ -43,3 +43,12 @@ def test_each_record_is_new_once_however_late_its_copy(spark, tmp_path):
             ledger.record(batch, batch_id)
         seen |= set(part)
     assert sorted(tuple(r)[2:] for r in ledger.ranges(spark).collect()) == ranges_of(offsets)
+
+
+def test_many_gaps_are_not_compared_with_every_record(spark, tmp_path):
+    ledger = OffsetLedger(str(tmp_path / "offsets"))
+    ledger.record(frame(spark, [0, BLOCK - 1, BLOCK, BLOCK + 1, 3 * BLOCK]), 0)
+    found = ledger.unseen(frame(spark, [0, 1, 1, BLOCK - 2, BLOCK + 1, BLOCK + 2, 3 * BLOCK, 3 * BLOCK + 1]), 1)
+    assert sorted(r.offset for r in found.collect()) == [1, BLOCK - 2, BLOCK + 2, 3 * BLOCK + 1]
+    # A join on the partition alone would pair each record with all of its ranges.
+    assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
