@@ -14,8 +14,8 @@ from larder.sources.sinks import batch_path, write_batch
 
 PARTITION = ("topic", "partition")
 RANGE_SCHEMA = "topic string, partition int, first_offset bigint, last_offset bigint, records bigint"
-#: Offsets of one partition are first gathered in blocks of this many, so that a busy partition is spread over tasks.
-BLOCK = 1 << 14
+#: Offsets of one partition are first gathered in blocks of this many, so that a busy partition is spread evenly over tasks.
+BLOCK = 1 << 11
 
 
 def offset_ranges(records: DataFrame) -> DataFrame:

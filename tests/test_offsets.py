@@ -3,6 +3,8 @@
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from larder.streaming.offsets import BLOCK, OffsetLedger, offset_ranges
 
 
@@ -52,3 +54,15 @@ def test_many_gaps_are_not_compared_with_every_record(spark, tmp_path):
     assert sorted(r.offset for r in found.collect()) == [1, BLOCK - 2, BLOCK + 2, 3 * BLOCK + 1]
     # A join on the partition alone would pair each record with all of its ranges.
     assert "Join" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_a_busy_partition_is_dealt_evenly(spark, tmp_path):
+    ledger = OffsetLedger(str(tmp_path / "offsets"))
+    # A stream runs without adaptive execution, which would join the partitions again.
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    session.conf.set("spark.sql.shuffle.partitions", "8")
+    records = session.range(200_000).selectExpr("'t' AS topic", "0 AS partition", "id AS offset")
+    sizes = ledger.unseen(records, 0).groupBy(F.spark_partition_id()).count().collect()
+    sizes = [r["count"] for r in sizes]
+    assert sum(sizes) == 200_000 and max(sizes) < 2 * 200_000 / 8
