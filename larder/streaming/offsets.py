@@ -20,8 +20,9 @@ BLOCK = 1 << 11
 
 def offset_ranges(records: DataFrame) -> DataFrame:
     """Unbroken ranges of offsets per topic and partition; ``records`` counts copies too."""
-    # Dealt by block once; the steps up to its ranges need no further shuffle.
-    dealt = records.select(*PARTITION, "offset", F.floor(F.col("offset") / BLOCK).alias("block")).repartition(*PARTITION, "block")
+    # Dealt by block once; the steps up to its ranges need no further shuffle. The topic is left
+    # out: where it is a constant, Spark groups without it and would deal the records again each time.
+    dealt = records.select(*PARTITION, "offset", F.floor(F.col("offset") / BLOCK).alias("block")).repartition("partition", "block")
     single = dealt.groupBy(*PARTITION, "block", "offset").agg(F.count(F.lit(1)).alias("records"))
     place = F.row_number().over(Window.partitionBy(*PARTITION, "block").orderBy("offset"))
     # Neighbouring offsets keep the same distance from their rank.

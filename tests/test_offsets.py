@@ -66,3 +66,10 @@ def test_a_busy_partition_is_dealt_evenly(spark, tmp_path):
     sizes = ledger.unseen(records, 0).groupBy(F.spark_partition_id()).count().collect()
     sizes = [r["count"] for r in sizes]
     assert sum(sizes) == 200_000 and max(sizes) < 2 * 200_000 / 8
+
+
+def test_records_of_one_topic_are_dealt_once(spark):
+    """Once by block, and their ranges once more to be joined."""
+    records = spark.range(5000).selectExpr("'orders' topic", "cast(id % 3 as int) partition", "id offset")
+    plan = offset_ranges(records)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
